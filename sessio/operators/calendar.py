@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ..functions import codes
 from ..functions.expressions import date_from_parts, flag_true
+from ..sources.storage import checkpoint_table
 
 SCOPE = ("id_orgao_julgador", "id_estado", "id_municipio")
 # Reference leap year for yearly month-day expansion.
@@ -123,22 +124,24 @@ def _is_leap(year: Column) -> Column:
     return ((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)
 
 
-def holiday_coverage(rules: DataFrame, days: DataFrame, wrap_new_year: bool = False) -> DataFrame:
+def holiday_coverage(rules: DataFrame, days: DataFrame, wrap_new_year: bool = False, distinct: bool = True) -> DataFrame:
     """(dia, scope) for every applicable rule covering one of ``days`` (column ``dia``).
 
     Both parts are equi-joins against the day set: dated rules on the date,
-    yearly rules on the month-day.
+    yearly rules on the month-day. With ``distinct`` false, a day covered by
+    several rules may repeat (enough for anti-joins).
     """
     rules = applicable_rules(rules)
     days = days.select("dia").distinct()
     dated = dated_holiday_days(rules).join(days, "dia", "left_semi")
     yearly = (
         days.withColumn("md", F.date_format("dia", "MM-dd"))
-        .join(yearly_holiday_monthdays(rules, wrap_new_year), "md")
+        .join(F.broadcast(yearly_holiday_monthdays(rules, wrap_new_year)), "md")
         .where(~F.col("needs_leap") | _is_leap(F.year("dia")))
         .select("dia", *SCOPE)
     )
-    return dated.unionByName(yearly).distinct()
+    cov = dated.unionByName(yearly)
+    return cov.distinct() if distinct else cov
 
 
 def day_range(spark: SparkSession, first: dt.date, last: dt.date) -> DataFrame:
@@ -161,50 +164,48 @@ def court_scopes(rooms: DataFrame) -> DataFrame:
     )
 
 
-def mark_business_days(
+def business_days(
     spine: DataFrame, courts: DataFrame, rules: DataFrame, state: int = codes.DEFAULT_STATE,
     wrap_new_year: bool = False,
 ) -> DataFrame:
-    """Add ``util`` (business day) to a (id_orgao_julgador, dia) spine.
+    """The business days (id_orgao_julgador, dia) of a (court, day) spine.
 
     A day is not a business day on Saturday, Sunday, or when an applicable rule
     covers it with court, state and municipality scopes that each are NULL or
     match (a court with no municipality gets no municipal holiday). The three
-    scope shapes become three equi-joins; no rule is crossed with courts.
+    scope shapes become three equi anti-joins against the holiday coverage,
+    which is bounded by the fixed rule table times the calendar span and is
+    broadcast; no rule is crossed with courts and the spine is never shuffled
+    for it.
     """
     courts = F.broadcast(courts.select("id_orgao_julgador", F.col("id_municipio").alias("court_municipio")))
     spine = spine.join(courts, "id_orgao_julgador")
-    cov = holiday_coverage(rules, spine.select("dia"), wrap_new_year).where(
+    cov = holiday_coverage(rules, spine.select("dia"), wrap_new_year, distinct=False).where(
         F.col("id_estado").isNull() | (F.col("id_estado") == state)
     )
-    by_court = (
-        cov.where(F.col("id_orgao_julgador").isNotNull())
-        .join(courts, "id_orgao_julgador")
-        .where(F.col("id_municipio").isNull() | (F.col("id_municipio") == F.col("court_municipio")))
-        .select("id_orgao_julgador", "dia")
-        .distinct()
-        .withColumn("h_court", F.lit(True))
+    by_court = F.broadcast(
+        cov.where(F.col("id_orgao_julgador").isNotNull()).select(
+            F.col("id_orgao_julgador").alias("h_org"), F.col("id_municipio").alias("h_muni"), F.col("dia").alias("h_dia")
+        )
     )
-    by_muni = (
-        cov.where(F.col("id_orgao_julgador").isNull() & F.col("id_municipio").isNotNull())
-        .select(F.col("id_municipio").alias("court_municipio"), "dia")
-        .distinct()
-        .withColumn("h_muni", F.lit(True))
+    by_muni = F.broadcast(
+        cov.where(F.col("id_orgao_julgador").isNull() & F.col("id_municipio").isNotNull()).select(
+            F.col("id_municipio").alias("court_municipio"), "dia"
+        )
     )
-    everywhere = (
-        cov.where(F.col("id_orgao_julgador").isNull() & F.col("id_municipio").isNull())
-        .select("dia")
-        .distinct()
-        .withColumn("h_all", F.lit(True))
+    everywhere = F.broadcast(cov.where(F.col("id_orgao_julgador").isNull() & F.col("id_municipio").isNull()).select("dia"))
+    weekdays = spine.where(~F.dayofweek("dia").isin(1, 7))
+    court_hit = (
+        (F.col("h_org") == F.col("id_orgao_julgador"))
+        & (F.col("h_dia") == F.col("dia"))
+        & (F.col("h_muni").isNull() | (F.col("h_muni") == F.col("court_municipio")))
     )
-    marked = (
-        spine.join(by_court, ["id_orgao_julgador", "dia"], "left")
-        .join(by_muni, ["court_municipio", "dia"], "left")
-        .join(everywhere, "dia", "left")
+    return (
+        weekdays.join(by_court, court_hit, "left_anti")
+        .join(by_muni, ["court_municipio", "dia"], "left_anti")
+        .join(everywhere, "dia", "left_anti")
+        .select("id_orgao_julgador", "dia")
     )
-    weekend = F.dayofweek("dia").isin(1, 7)
-    holiday = F.coalesce(F.col("h_court"), F.col("h_muni"), F.col("h_all"), F.lit(False))
-    return marked.withColumn("util", ~weekend & ~holiday).drop("h_court", "h_muni", "h_all")
 
 
 def scoped_calendar(
@@ -213,11 +214,8 @@ def scoped_calendar(
     """Per court, its non-business days (weekends and applicable holidays) in [first, last]."""
     courts = court_scopes(rooms)
     spine = courts.select("id_orgao_julgador", F.explode(F.sequence(F.lit(first), F.lit(last))).alias("dia"))
-    return (
-        mark_business_days(spine, courts, rules, state)
-        .where(~F.col("util"))
-        .select("id_orgao_julgador", "dia")
-    )
+    biz = business_days(spine, courts, rules, state)
+    return spine.join(biz, ["id_orgao_julgador", "dia"], "left_anti")
 
 
 def weekday_spine(anchors: DataFrame, day_col: str, horizon: int = 60) -> DataFrame:
@@ -239,22 +237,37 @@ def nth_business_day(
     """For distinct (id_orgao_julgador, d): the n-th business day strictly after d.
 
     Returns (id_orgao_julgador, d, limite) with ``limite`` NULL when fewer than
-    n business days fall in d+1 … d+horizon. The work is proportional to
-    courts × calendar span, independent of the number of hearings.
+    n business days fall in d+1 … d+horizon. Business days and start days are
+    ranked together per court: the running count of business days at a start
+    day d is c0, and the answer is the business day ranked c0 + n. The work is
+    proportional to courts × calendar span, independent of the number of
+    hearings.
     """
     pairs = pairs.select("id_orgao_julgador", "d").distinct()
+    # One contiguous day range per court, from its first start day to its last
+    # plus the horizon: bounded by courts × calendar span, not by hearings.
     spine = (
-        pairs.select("id_orgao_julgador", F.explode(F.sequence("d", F.date_add("d", horizon))).alias("dia"))
-        .distinct()
+        pairs.groupBy("id_orgao_julgador")
+        .agg(F.min("d").alias("lo"), F.max("d").alias("hi"))
+        .select("id_orgao_julgador", F.explode(F.sequence("lo", F.date_add("hi", horizon))).alias("dia"))
+    )
+    biz = business_days(spine, courts, rules, state, wrap_new_year)
+    marks = biz.select("id_orgao_julgador", "dia", F.lit(1).alias("is_biz")).unionByName(
+        pairs.select("id_orgao_julgador", F.col("d").alias("dia"), F.lit(0).alias("is_biz"))
+    )
+    running = (
+        Window.partitionBy("id_orgao_julgador")
+        .orderBy(F.col("dia"), F.col("is_biz").desc())
+        .rowsBetween(Window.unboundedPreceding, 0)
     )
-    marked = mark_business_days(spine, courts, rules, state, wrap_new_year)
-    running = Window.partitionBy("id_orgao_julgador").orderBy("dia").rowsBetween(Window.unboundedPreceding, 0)
-    counted = marked.withColumn("cum", F.sum(F.col("util").cast("int")).over(running))
-    starts = counted.select("id_orgao_julgador", F.col("dia").alias("d"), F.col("cum").alias("c0"))
-    targets = counted.where("util").select(
+    counted = marks.withColumn("cum", F.sum("is_biz").over(running))
+    # Read twice below and bounded by courts × calendar span: written once.
+    counted = checkpoint_table(counted, "business-calendar")
+    starts = counted.where(F.col("is_biz") == 0).select("id_orgao_julgador", F.col("dia").alias("d"), F.col("cum").alias("c0"))
+    targets = counted.where(F.col("is_biz") == 1).select(
         F.col("id_orgao_julgador").alias("t_org"), F.col("cum").alias("c_target"), F.col("dia").alias("l")
     )
-    found = pairs.join(starts, ["id_orgao_julgador", "d"]).join(
+    found = starts.join(
         targets,
         (F.col("t_org") == F.col("id_orgao_julgador")) & (F.col("c_target") == F.col("c0") + F.lit(n)),
         "left",

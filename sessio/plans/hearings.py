@@ -40,6 +40,7 @@ from ..functions.expressions import (
 from ..operators.calendar import court_scopes, nth_business_day
 from ..operators.rules import Rule, apply_rules, v2_rules
 from ..operators.temporal import TimeWindow, all_after, first_after, window_flags
+from ..sources.storage import checkpoint_table
 from ..sources.tables import Sources
 
 ID = "id_processo_audiencia"
@@ -147,6 +148,10 @@ ENRICHED_COLUMNS = (
     "ds_classe_judicial", "fase", "magistrado", "cd_processo_status",
 )
 ELIGIBLE_COLUMNS = (ID, CASE, "id_tipo_audiencia", "dt_inicio", "dt_fim")
+POPULATION_COLUMNS = (
+    ID, CASE, "id_tipo_audiencia", "id_sala_fisica", "dt_inicio", "dt_fim", "id_processo", "nr_processo",
+    "id_orgao_julgador", "id_municipio", "ds_tipo_audiencia", "ds_classe_judicial", "magistrado", "fase",
+)
 
 
 def verdict_events(events: DataFrame) -> DataFrame:
@@ -204,9 +209,10 @@ class HearingRun:
     evaluates only those.
     """
 
-    def __init__(self, src: Sources, params: RunParams | None = None):
+    def __init__(self, src: Sources, params: RunParams | None = None, anchor_ids: DataFrame | None = None):
         self.src = src
         self.p = params or RunParams()
+        self.anchor_ids = anchor_ids
 
     # ---- population -------------------------------------------------------
     def _held(self, types_filter: Column, margin_days: int) -> DataFrame:
@@ -220,19 +226,36 @@ class HearingRun:
 
     @cached_property
     def eligible_v2(self) -> DataFrame:
-        """Held hearings of the evaluated types, enriched, ended by ``as_of - 4``."""
-        return self._held(F.col("id_tipo_audiencia").isin(*codes.V2_EVALUATED_TYPES), 4)
+        """Held hearings of the evaluated types, enriched, ended by ``as_of - 4``.
+
+        With ``anchor_ids`` (e.g. one streaming micro-batch) only those hearings
+        are anchors; the whole history still serves as evidence.
+        """
+        e = self._held(F.col("id_tipo_audiencia").isin(*codes.V2_EVALUATED_TYPES), 4)
+        if self.anchor_ids is not None:
+            e = e.join(self.anchor_ids.select(ID), ID, "left_semi")
+        return e
 
     @cached_property
     def eligible_v1(self) -> DataFrame:
         """Held hearings of any known type but 4, enriched, ended by ``as_of - 6``."""
         return self._held(F.col("id_tipo_audiencia") != codes.V1_EXCLUDED_TYPE, 6)
 
+    @cached_property
+    def population(self) -> DataFrame:
+        """The v2 population written once to the shared work folder.
+
+        Every branch of the run (deadline, windows, successor, later verdict)
+        reads this copy instead of re-deriving it from the hearing and case
+        tables; it also cuts the lineage.
+        """
+        return checkpoint_table(self.eligible_v2.select(*POPULATION_COLUMNS), "population-v2")
+
     # ---- deadline ----------------------------------------------------------
     @cached_property
     def deadlines(self) -> DataFrame:
         """(id, id_orgao_julgador, limite_3du) for every v2 anchor."""
-        a = self.eligible_v2.select(ID, "id_orgao_julgador", F.to_date("dt_inicio").alias("d"))
+        a = self.population.select(ID, "id_orgao_julgador", F.to_date("dt_inicio").alias("d"))
         lim = nth_business_day(
             a, court_scopes(self.src.rooms), self.src.holiday_rules,
             n=self.p.n_business, horizon=self.p.horizon, state=self.p.state, wrap_new_year=self.p.wrap_new_year,
@@ -244,7 +267,7 @@ class HearingRun:
     @cached_property
     def anchors(self) -> DataFrame:
         """v2 anchors with their windows: W = [d, L 23:59:59], B = (t, L 00:00]."""
-        a = self.eligible_v2.join(self.deadlines.drop("id_orgao_julgador"), ID)
+        a = self.population.join(self.deadlines.drop("id_orgao_julgador"), ID)
         lim = as_ntz(F.col("limite_3du"))
         return a.select(
             *[F.col(c) for c in a.columns],
@@ -313,7 +336,7 @@ class HearingRun:
             F.max("dt_atualizacao").alias("last_any"),
             F.max(F.when(F.col("id_evento") != codes.SETTLEMENT_DOUBT, F.col("dt_atualizacao"))).alias("last_no473"),
         )
-        a = self.eligible_v2.select(ID, CASE, "dt_inicio").join(last, CASE, "left")
+        a = self.population.select(ID, CASE, "dt_inicio").join(last, CASE, "left")
         return a.select(
             ID,
             F.coalesce(F.col("last_any") > F.col("dt_inicio"), F.lit(False)).alias("later_verdict"),
@@ -324,7 +347,7 @@ class HearingRun:
     def next_booking_rec(self) -> DataFrame:
         """Per anchor: the first hearing of its case booked strictly after its start, and the count."""
         return first_after(
-            self.eligible_v2, ID, CASE, "dt_inicio", self._bookings(), "dt_marcacao", ID,
+            self.population, ID, CASE, "dt_inicio", self._bookings(), "dt_marcacao", ID,
             payload=["id_tipo_audiencia"], with_count=True,
         )
 
@@ -340,7 +363,7 @@ class HearingRun:
 
     @cached_property
     def subsequent_bookings(self) -> DataFrame:
-        r = all_after(self.eligible_v2, ID, CASE, "dt_inicio", self._bookings(), "dt_marcacao", ID, ["id_tipo_audiencia"])
+        r = all_after(self.population, ID, CASE, "dt_inicio", self._bookings(), "dt_marcacao", ID, ["id_tipo_audiencia"])
         return r.select(
             ID, F.col("tie").alias("id_posterior"), "id_tipo_audiencia",
             F.col("ets").alias("dt_marcacao"), F.col("ordem").cast("int"),
@@ -375,19 +398,7 @@ class HearingRun:
     @cached_property
     def fact_flags(self) -> DataFrame:
         """The nine stored flags per anchor."""
-        s = self.signals
-        return s.select(
-            ID,
-            F.col("jurisdiction").alias("flg_incompetencia"),
-            ((F.col("categoria") == codes.CAT_INICIAL) & F.col("has_next")).alias("flg_inicial_com_subsequente"),
-            F.col("same_category").alias("flg_mesma_categoria_redesignada"),
-            (F.coalesce(F.col("categoria") == codes.CAT_UNA, F.lit(False)) & F.col("split")).alias("flg_una_bipartite"),
-            F.col("doc").alias("flg_diligencia_na_janela"),
-            F.col("closing").alias("flg_encerramento_instrucao_na_janela"),
-            F.col("judgment").alias("flg_julgamento_na_janela"),
-            (F.col("id_tipo_audiencia") == 8).alias("flg_tipo8_instrucao_julgamento"),
-            F.col("exam").alias("flg_pericias_ativas_na_janela"),
-        ).select(ID, *[F.coalesce(F.col(c), F.lit(False)).alias(c) for c in _FLAGS])
+        return self.signals.select(ID, *fact_flag_columns())
 
     @cached_property
     def decided(self) -> DataFrame:
@@ -430,7 +441,7 @@ class HearingRun:
     @cached_property
     def published_v1(self) -> DataFrame:
         """v1: Efetiva when a closing signal lands in [d 00:00, d+5 00:00]."""
-        e = self.eligible_v1.select(
+        e = checkpoint_table(self.eligible_v1.select(*POPULATION_COLUMNS), "population-v1").select(
             "*",
             as_ntz(F.to_date("dt_inicio")).alias("v_lo"),
             as_ntz(F.date_add(F.to_date("dt_inicio"), 5)).alias("v_hi"),
@@ -460,6 +471,22 @@ class HearingRun:
         )
 
 
+def fact_flag_columns() -> list[Column]:
+    """The nine stored flags as non-NULL expressions over the signal columns, in storage order."""
+    exprs = [
+        F.col("jurisdiction"),
+        (F.col("categoria") == codes.CAT_INICIAL) & F.col("has_next"),
+        F.col("same_category"),
+        (F.col("categoria") == codes.CAT_UNA) & F.col("split"),
+        F.col("doc"),
+        F.col("closing"),
+        F.col("judgment"),
+        F.col("id_tipo_audiencia") == 8,
+        F.col("exam"),
+    ]
+    return [F.coalesce(e, F.lit(False)).alias(n) for e, n in zip(exprs, _FLAGS)]
+
+
 _FLAGS = (
     "flg_incompetencia",
     "flg_inicial_com_subsequente",
