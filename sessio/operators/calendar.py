@@ -165,10 +165,9 @@ def court_scopes(rooms: DataFrame) -> DataFrame:
 
 
 def business_days(
-    spine: DataFrame, courts: DataFrame, rules: DataFrame, state: int = codes.DEFAULT_STATE,
-    wrap_new_year: bool = False,
+    spine: DataFrame, rules: DataFrame, state: int = codes.DEFAULT_STATE, wrap_new_year: bool = False
 ) -> DataFrame:
-    """The business days (id_orgao_julgador, dia) of a (court, day) spine.
+    """The business days of a (id_orgao_julgador, court_municipio, dia) spine.
 
     A day is not a business day on Saturday, Sunday, or when an applicable rule
     covers it with court, state and municipality scopes that each are NULL or
@@ -178,8 +177,6 @@ def business_days(
     broadcast; no rule is crossed with courts and the spine is never shuffled
     for it.
     """
-    courts = F.broadcast(courts.select("id_orgao_julgador", F.col("id_municipio").alias("court_municipio")))
-    spine = spine.join(courts, "id_orgao_julgador")
     cov = holiday_coverage(rules, spine.select("dia"), wrap_new_year, distinct=False).where(
         F.col("id_estado").isNull() | (F.col("id_estado") == state)
     )
@@ -204,7 +201,7 @@ def business_days(
         weekdays.join(by_court, court_hit, "left_anti")
         .join(by_muni, ["court_municipio", "dia"], "left_anti")
         .join(everywhere, "dia", "left_anti")
-        .select("id_orgao_julgador", "dia")
+        .select("id_orgao_julgador", "court_municipio", "dia")
     )
 
 
@@ -213,9 +210,12 @@ def scoped_calendar(
 ) -> DataFrame:
     """Per court, its non-business days (weekends and applicable holidays) in [first, last]."""
     courts = court_scopes(rooms)
-    spine = courts.select("id_orgao_julgador", F.explode(F.sequence(F.lit(first), F.lit(last))).alias("dia"))
-    biz = business_days(spine, courts, rules, state)
-    return spine.join(biz, ["id_orgao_julgador", "dia"], "left_anti")
+    spine = courts.select(
+        "id_orgao_julgador", F.col("id_municipio").alias("court_municipio"),
+        F.explode(F.sequence(F.lit(first), F.lit(last))).alias("dia"),
+    )
+    biz = business_days(spine, rules, state)
+    return spine.join(biz, ["id_orgao_julgador", "dia"], "left_anti").select("id_orgao_julgador", "dia")
 
 
 def weekday_spine(anchors: DataFrame, day_col: str, horizon: int = 60) -> DataFrame:
@@ -227,53 +227,58 @@ def weekday_spine(anchors: DataFrame, day_col: str, horizon: int = 60) -> DataFr
 
 def nth_business_day(
     pairs: DataFrame,
-    courts: DataFrame,
     rules: DataFrame,
     n: int = 3,
     horizon: int = 60,
     state: int = codes.DEFAULT_STATE,
     wrap_new_year: bool = False,
 ) -> DataFrame:
-    """For distinct (id_orgao_julgador, d): the n-th business day strictly after d.
-
-    Returns (id_orgao_julgador, d, limite) with ``limite`` NULL when fewer than
-    n business days fall in d+1 … d+horizon. Business days and start days are
-    ranked together per court: the running count of business days at a start
-    day d is c0, and the answer is the business day ranked c0 + n. The work is
-    proportional to courts × calendar span, independent of the number of
-    hearings.
+    """For distinct (id_orgao_julgador, id_municipio, d): the n-th business day strictly after d.
+
+    The court and municipality are those of the hearing's room. Returns
+    (id_orgao_julgador, id_municipio, d, limite) with ``limite`` NULL when
+    fewer than n business days fall in d+1 … d+horizon. Business days and
+    start days are ranked together per calendar scope: the running count of
+    business days at a start day d is c0, and the answer is the business day
+    ranked c0 + n. The work is proportional to courts × calendar span,
+    independent of the number of hearings.
     """
-    pairs = pairs.select("id_orgao_julgador", "d").distinct()
-    # One contiguous day range per court, from its first start day to its last
+    scope = ["id_orgao_julgador", "court_municipio"]
+    pairs = pairs.select("id_orgao_julgador", F.col("id_municipio").alias("court_municipio"), "d").distinct()
+    # One contiguous day range per scope, from its first start day to its last
     # plus the horizon: bounded by courts × calendar span, not by hearings.
     spine = (
-        pairs.groupBy("id_orgao_julgador")
+        pairs.groupBy(*scope)
         .agg(F.min("d").alias("lo"), F.max("d").alias("hi"))
-        .select("id_orgao_julgador", F.explode(F.sequence("lo", F.date_add("hi", horizon))).alias("dia"))
+        .select(*scope, F.explode(F.sequence("lo", F.date_add("hi", horizon))).alias("dia"))
     )
-    biz = business_days(spine, courts, rules, state, wrap_new_year)
-    marks = biz.select("id_orgao_julgador", "dia", F.lit(1).alias("is_biz")).unionByName(
-        pairs.select("id_orgao_julgador", F.col("d").alias("dia"), F.lit(0).alias("is_biz"))
+    biz = business_days(spine, rules, state, wrap_new_year)
+    marks = biz.select(*scope, "dia", F.lit(1).alias("is_biz")).unionByName(
+        pairs.select(*scope, F.col("d").alias("dia"), F.lit(0).alias("is_biz"))
     )
     running = (
-        Window.partitionBy("id_orgao_julgador")
+        Window.partitionBy(*scope)
         .orderBy(F.col("dia"), F.col("is_biz").desc())
         .rowsBetween(Window.unboundedPreceding, 0)
     )
     counted = marks.withColumn("cum", F.sum("is_biz").over(running))
     # Read twice below and bounded by courts × calendar span: written once.
     counted = checkpoint_table(counted, "business-calendar")
-    starts = counted.where(F.col("is_biz") == 0).select("id_orgao_julgador", F.col("dia").alias("d"), F.col("cum").alias("c0"))
+    starts = counted.where(F.col("is_biz") == 0).select(*scope, F.col("dia").alias("d"), F.col("cum").alias("c0"))
     targets = counted.where(F.col("is_biz") == 1).select(
-        F.col("id_orgao_julgador").alias("t_org"), F.col("cum").alias("c_target"), F.col("dia").alias("l")
+        F.col("id_orgao_julgador").alias("t_org"), F.col("court_municipio").alias("t_muni"),
+        F.col("cum").alias("c_target"), F.col("dia").alias("l"),
     )
     found = starts.join(
         targets,
-        (F.col("t_org") == F.col("id_orgao_julgador")) & (F.col("c_target") == F.col("c0") + F.lit(n)),
+        (F.col("t_org") == F.col("id_orgao_julgador"))
+        & F.col("t_muni").eqNullSafe(F.col("court_municipio"))
+        & (F.col("c_target") == F.col("c0") + F.lit(n)),
         "left",
     )
     return found.select(
         "id_orgao_julgador",
+        F.col("court_municipio").alias("id_municipio"),
         "d",
         F.when(F.col("l") <= F.date_add("d", horizon), F.col("l")).alias("limite"),
     )

@@ -23,6 +23,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field, replace
 from functools import cached_property
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,6 +47,10 @@ from ..sources.tables import Sources
 ID = "id_processo_audiencia"
 CASE = "id_processo_trf"
 
+# The published v2 result stated directly in SQL (DuckDB dialect, default
+# parameters), kept beside this module as an independent check of the plan.
+CLASSIFY_HEARINGS_V2_SQL = Path(__file__).with_name("classify_hearings_v2.sql").read_text(encoding="utf-8")
+
 
 @dataclass(frozen=True)
 class RunParams:
@@ -255,14 +260,17 @@ class HearingRun:
     @cached_property
     def deadlines(self) -> DataFrame:
         """(id, id_orgao_julgador, limite_3du) for every v2 anchor."""
-        a = self.population.select(ID, "id_orgao_julgador", F.to_date("dt_inicio").alias("d"))
+        a = self.population.select(ID, "id_orgao_julgador", "id_municipio", F.to_date("dt_inicio").alias("d"))
         lim = nth_business_day(
-            a, court_scopes(self.src.rooms), self.src.holiday_rules,
+            a, self.src.holiday_rules,
             n=self.p.n_business, horizon=self.p.horizon, state=self.p.state, wrap_new_year=self.p.wrap_new_year,
         )
-        return a.join(lim, ["id_orgao_julgador", "d"], "left").select(
-            ID, "id_orgao_julgador", F.col("limite").alias("limite_3du")
+        on = (
+            (a["id_orgao_julgador"] == lim["id_orgao_julgador"])
+            & a["id_municipio"].eqNullSafe(lim["id_municipio"])
+            & (a["d"] == lim["d"])
         )
+        return a.join(lim, on, "left").select(ID, a["id_orgao_julgador"], F.col("limite").alias("limite_3du"))
 
     @cached_property
     def anchors(self) -> DataFrame:
