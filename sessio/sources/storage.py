@@ -106,6 +106,8 @@ class FactTable:
     def read(self) -> DataFrame:
         if not self.exists():
             return self.spark.createDataFrame([], FACT_STORED_SCHEMA)
+        # Partitions may have been replaced since the last listing of this path.
+        self.spark.catalog.refreshByPath(self.path)
         return self.spark.read.schema(FACT_STORED_SCHEMA).parquet(self.path)
 
     def _publish(self, rows: DataFrame) -> None:
@@ -118,6 +120,7 @@ class FactTable:
             .partitionBy(*FACT_PARTITIONS)
             .parquet(self.path)
         )
+        self.spark.catalog.refreshByPath(self.path)
 
     def upsert(self, updates: DataFrame, run_id: str, now: dt.datetime) -> None:
         """Insert new keys with count 1; replace existing ones and add 1 to their count.
@@ -193,6 +196,7 @@ class RunLog:
     def read(self) -> DataFrame:
         if not path_exists(self.spark, self.path):
             return self.spark.createDataFrame([], RUN_LOG_SCHEMA)
+        self.spark.catalog.refreshByPath(self.path)
         return self.spark.read.schema(RUN_LOG_SCHEMA).parquet(self.path)
 
     def has_success(self, run_id: str) -> bool:
@@ -221,6 +225,7 @@ def upsert_metrics(spark: SparkSession, path: str, rows: DataFrame) -> DataFrame
     """Keyed upsert of long-form metric rows by (run, metric); returns the table after it."""
     path = path.rstrip("/")
     if path_exists(spark, path):
+        spark.catalog.refreshByPath(path)
         cur = spark.read.schema(rows.schema).parquet(path)
         kept = cur.join(rows.select(*METRIC_KEYS), list(METRIC_KEYS), "left_anti")
         out = kept.unionByName(rows)
@@ -228,4 +233,5 @@ def upsert_metrics(spark: SparkSession, path: str, rows: DataFrame) -> DataFrame
         out = rows
     staged = checkpoint_table(out, "metrics-staging")
     staged.write.mode("overwrite").parquet(path)
+    spark.catalog.refreshByPath(path)
     return spark.read.schema(rows.schema).parquet(path)

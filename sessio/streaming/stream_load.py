@@ -53,6 +53,7 @@ class StreamLoad:
     def _read_ids(self, path: str) -> DataFrame | None:
         if not path_exists(self.spark, path):
             return None
+        self.spark.catalog.refreshByPath(path)
         return self.spark.read.parquet(path)
 
     def result(self) -> DataFrame:
