@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from ..functions import codes
 from ..functions.expressions import date_from_parts, flag_true
-from ..sources.storage import checkpoint_table
 
 SCOPE = ("id_orgao_julgador", "id_estado", "id_municipio")
 # Reference leap year for yearly month-day expansion.
@@ -66,8 +65,8 @@ def _end_parts(year: Column) -> Column:
     )
 
 
-def dated_holiday_days(rules: DataFrame) -> DataFrame:
-    """(dia, scope) for rules with a year: start through end inclusive.
+def dated_holiday_days(rules: DataFrame, first: dt.date = CALENDAR_MIN, last: dt.date = CALENDAR_MAX) -> DataFrame:
+    """(dia, scope) for rules with a year: start through end inclusive, clipped to [first, last].
 
     A missing end part takes its start part; an invalid or reversed range
     covers nothing.
@@ -79,8 +78,8 @@ def dated_holiday_days(rules: DataFrame) -> DataFrame:
     ).where(F.col("s").isNotNull() & F.col("e").isNotNull())
     r = r.select(
         *SCOPE,
-        F.greatest(F.col("s"), F.lit(CALENDAR_MIN)).alias("s"),
-        F.least(F.col("e"), F.lit(CALENDAR_MAX)).alias("e"),
+        F.greatest(F.col("s"), F.lit(max(first, CALENDAR_MIN))).alias("s"),
+        F.least(F.col("e"), F.lit(min(last, CALENDAR_MAX))).alias("e"),
     ).where(F.col("s") <= F.col("e"))
     return r.select(F.explode(F.sequence("s", "e")).alias("dia"), *SCOPE)
 
@@ -124,16 +123,20 @@ def _is_leap(year: Column) -> Column:
     return ((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)
 
 
-def holiday_coverage(rules: DataFrame, days: DataFrame, wrap_new_year: bool = False, distinct: bool = True) -> DataFrame:
-    """(dia, scope) for every applicable rule covering one of ``days`` (column ``dia``).
+def holiday_coverage(
+    rules: DataFrame, first: dt.date, last: dt.date, wrap_new_year: bool = False, distinct: bool = True
+) -> DataFrame:
+    """(dia, scope) for every applicable rule covering a day in [first, last].
 
-    Both parts are equi-joins against the day set: dated rules on the date,
-    yearly rules on the month-day. With ``distinct`` false, a day covered by
-    several rules may repeat (enough for anti-joins).
+    Dated rules explode their own (clipped) range; yearly rules are matched to
+    the days of the span by month-day. Both inputs are bounded by the fixed
+    rule table and the span, so the result is small and broadcastable. With
+    ``distinct`` false, a day covered by several rules may repeat (enough for
+    anti-joins).
     """
     rules = applicable_rules(rules)
-    days = days.select("dia").distinct()
-    dated = dated_holiday_days(rules).join(days, "dia", "left_semi")
+    dated = dated_holiday_days(rules, first, last)
+    days = day_range(rules.sparkSession, first, last)
     yearly = (
         days.withColumn("md", F.date_format("dia", "MM-dd"))
         .join(F.broadcast(yearly_holiday_monthdays(rules, wrap_new_year)), "md")
@@ -151,9 +154,9 @@ def day_range(spark: SparkSession, first: dt.date, last: dt.date) -> DataFrame:
 
 def expand_holidays(rules: DataFrame, first_year: int, last_year: int, wrap_new_year: bool = False) -> DataFrame:
     """Distinct (dia, scope) suspended by an applicable rule within the given years."""
-    spark = rules.sparkSession
-    days = day_range(spark, dt.date(first_year, 1, 1), dt.date(last_year, 12, 31))
-    return holiday_coverage(rules, days, wrap_new_year).select("dia", *SCOPE)
+    return holiday_coverage(rules, dt.date(first_year, 1, 1), dt.date(last_year, 12, 31), wrap_new_year).select(
+        "dia", *SCOPE
+    )
 
 
 def court_scopes(rooms: DataFrame) -> DataFrame:
@@ -165,7 +168,8 @@ def court_scopes(rooms: DataFrame) -> DataFrame:
 
 
 def business_days(
-    spine: DataFrame, rules: DataFrame, state: int = codes.DEFAULT_STATE, wrap_new_year: bool = False
+    spine: DataFrame, rules: DataFrame, first: dt.date, last: dt.date, state: int = codes.DEFAULT_STATE,
+    wrap_new_year: bool = False,
 ) -> DataFrame:
     """The business days of a (id_orgao_julgador, court_municipio, dia) spine.
 
@@ -177,7 +181,7 @@ def business_days(
     broadcast; no rule is crossed with courts and the spine is never shuffled
     for it.
     """
-    cov = holiday_coverage(rules, spine.select("dia"), wrap_new_year, distinct=False).where(
+    cov = holiday_coverage(rules, first, last, wrap_new_year, distinct=False).where(
         F.col("id_estado").isNull() | (F.col("id_estado") == state)
     )
     by_court = F.broadcast(
@@ -214,7 +218,7 @@ def scoped_calendar(
         "id_orgao_julgador", F.col("id_municipio").alias("court_municipio"),
         F.explode(F.sequence(F.lit(first), F.lit(last))).alias("dia"),
     )
-    biz = business_days(spine, rules, state)
+    biz = business_days(spine, rules, first, last, state)
     return spine.join(biz, ["id_orgao_julgador", "dia"], "left_anti").select("id_orgao_julgador", "dia")
 
 
@@ -237,14 +241,23 @@ def nth_business_day(
 
     The court and municipality are those of the hearing's room. Returns
     (id_orgao_julgador, id_municipio, d, limite) with ``limite`` NULL when
-    fewer than n business days fall in d+1 … d+horizon. Business days and
-    start days are ranked together per calendar scope: the running count of
-    business days at a start day d is c0, and the answer is the business day
-    ranked c0 + n. The work is proportional to courts × calendar span,
-    independent of the number of hearings.
+    fewer than n business days fall in d+1 … d+horizon.
+
+    Each business day first learns the business day n-1 places later (a
+    ``lead``); each start day then takes that value from the nearest business
+    day strictly after it (a running ``last`` over the scope sorted by day,
+    descending). Both are single sorted passes per calendar scope, whose size
+    is courts × calendar span, independent of the number of hearings. Only
+    the calendar's first and last day reach the driver.
     """
     scope = ["id_orgao_julgador", "court_municipio"]
     pairs = pairs.select("id_orgao_julgador", F.col("id_municipio").alias("court_municipio"), "d").distinct()
+    bounds = pairs.agg(F.min("d").alias("lo"), F.max("d").alias("hi")).first()
+    spark = pairs.sparkSession
+    out_schema = "id_orgao_julgador bigint, id_municipio bigint, d date, limite date"
+    if bounds["lo"] is None:
+        return spark.createDataFrame([], out_schema)
+    first, last = bounds["lo"], bounds["hi"] + dt.timedelta(days=horizon)
     # One contiguous day range per scope, from its first start day to its last
     # plus the horizon: bounded by courts × calendar span, not by hearings.
     spine = (
@@ -252,33 +265,22 @@ def nth_business_day(
         .agg(F.min("d").alias("lo"), F.max("d").alias("hi"))
         .select(*scope, F.explode(F.sequence("lo", F.date_add("hi", horizon))).alias("dia"))
     )
-    biz = business_days(spine, rules, state, wrap_new_year)
-    marks = biz.select(*scope, "dia", F.lit(1).alias("is_biz")).unionByName(
-        pairs.select(*scope, F.col("d").alias("dia"), F.lit(0).alias("is_biz"))
+    biz = business_days(spine, rules, first, last, state, wrap_new_year)
+    ahead = Window.partitionBy(*scope).orderBy("dia")
+    biz = biz.select(*scope, "dia", F.struct(F.lead("dia", n - 1).over(ahead).alias("nth")).alias("rec"))
+    marks = biz.select(*scope, "dia", F.lit(1).alias("is_biz"), "rec").unionByName(
+        pairs.select(*scope, F.col("d").alias("dia"), F.lit(0).alias("is_biz"), F.lit(None).cast(biz.schema["rec"].dataType).alias("rec"))
     )
-    running = (
+    later_first = (
         Window.partitionBy(*scope)
-        .orderBy(F.col("dia"), F.col("is_biz").desc())
-        .rowsBetween(Window.unboundedPreceding, 0)
-    )
-    counted = marks.withColumn("cum", F.sum("is_biz").over(running))
-    # Read twice below and bounded by courts × calendar span: written once.
-    counted = checkpoint_table(counted, "business-calendar")
-    starts = counted.where(F.col("is_biz") == 0).select(*scope, F.col("dia").alias("d"), F.col("cum").alias("c0"))
-    targets = counted.where(F.col("is_biz") == 1).select(
-        F.col("id_orgao_julgador").alias("t_org"), F.col("court_municipio").alias("t_muni"),
-        F.col("cum").alias("c_target"), F.col("dia").alias("l"),
-    )
-    found = starts.join(
-        targets,
-        (F.col("t_org") == F.col("id_orgao_julgador"))
-        & F.col("t_muni").eqNullSafe(F.col("court_municipio"))
-        & (F.col("c_target") == F.col("c0") + F.lit(n)),
-        "left",
+        .orderBy(F.col("dia").desc(), F.col("is_biz"))
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
+    found = marks.withColumn("nxt", F.last("rec", ignorenulls=True).over(later_first)).where(F.col("is_biz") == 0)
+    limit = F.col("nxt.nth")
     return found.select(
         "id_orgao_julgador",
         F.col("court_municipio").alias("id_municipio"),
-        "d",
-        F.when(F.col("l") <= F.date_add("d", horizon), F.col("l")).alias("limite"),
+        F.col("dia").alias("d"),
+        F.when(limit <= F.date_add("dia", horizon), limit).alias("limite"),
     )

@@ -265,12 +265,16 @@ class HearingRun:
             a, self.src.holiday_rules,
             n=self.p.n_business, horizon=self.p.horizon, state=self.p.state, wrap_new_year=self.p.wrap_new_year,
         )
+        lim = lim.select(
+            F.col("id_orgao_julgador").alias("l_org"), F.col("id_municipio").alias("l_muni"),
+            F.col("d").alias("l_d"), F.col("limite").alias("limite_3du"),
+        )
         on = (
-            (a["id_orgao_julgador"] == lim["id_orgao_julgador"])
-            & a["id_municipio"].eqNullSafe(lim["id_municipio"])
-            & (a["d"] == lim["d"])
+            (F.col("id_orgao_julgador") == F.col("l_org"))
+            & F.col("id_municipio").eqNullSafe(F.col("l_muni"))
+            & (F.col("d") == F.col("l_d"))
         )
-        return a.join(lim, on, "left").select(ID, a["id_orgao_julgador"], F.col("limite").alias("limite_3du"))
+        return a.join(lim, on, "left").select(ID, "id_orgao_julgador", "limite_3du")
 
     @cached_property
     def anchors(self) -> DataFrame:
