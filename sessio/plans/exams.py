@@ -21,7 +21,7 @@ def decode_exam_status(src: Sources) -> DataFrame:
 
 
 def open_exam_panel(src: Sources, as_of: dt.date) -> DataFrame:
-    """Distinct open exams with case, court, speciality, expert, dates and status label.
+    """Distinct open exams with case, court, speciality, expert, dates and status label (names trimmed).
 
     Inner matches: the case, its court's name, the speciality, the latest
     party deadline whose document came from the exam unit, and the expert's
@@ -33,7 +33,7 @@ def open_exam_panel(src: Sources, as_of: dt.date) -> DataFrame:
         F.col("id_processo").alias("id_processo_trf"), "nr_processo", F.col("id_orgao_julgador").alias("court")
     )
     courts = F.broadcast(court_scopes(src.rooms).select(F.col("id_orgao_julgador").alias("court"), "ds_orgao_julgador"))
-    spec = src.lookup_domain("especialidade").select(F.col("id").alias("id_especialidade"), F.col("descricao").alias("especialidade"))
+    spec = src.lookup_domain("especialidade").select(F.col("id").alias("id_especialidade"), F.trim("descricao").alias("especialidade"))
     deadlines = src.party_deadlines.select(
         F.col("id_processo_parte_expediente").alias("id_proc_parte_exp_ultimo"), "id_processo_expediente", "dt_prazo_legal_parte"
     )
