@@ -30,7 +30,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: White space beyond ASCII; a text that has it is encoded as a whole.
 OTHER_SPACE = re.compile(r"[\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 END_OF_DOCUMENT = 0
-ROWS_PER_RANGE = 50_000
+#: Pieces of one length that are ranked in one task.
+ROWS_PER_RANGE = 5_000
 PIECE = "piece int, start long, length long, ids_crc32 long"
 
 
@@ -174,8 +175,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """
     counts = {row["length"]: row["count"] for row in pieces.groupBy("length").count().collect()}
     plan = plan_sequences(counts, capacity)
-    ranges = max(1, sum(counts.values()) // ROWS_PER_RANGE)
-    salted = pieces.withColumn("_order", F.xxhash64("doc_id", "piece")).withColumn("_range", F.pmod("_order", F.lit(ranges)))
+    ranges = F.array(*[F.lit(counts.get(length, 0) // ROWS_PER_RANGE + 1).cast("long") for length in range(capacity + 1)])
+    salted = pieces.withColumn("_order", F.xxhash64("doc_id", "piece")).withColumn("_range", F.pmod("_order", ranges[F.col("length").cast("int")]))
     earlier = Window.partitionBy("length").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     before = salted.groupBy("length", "_range").count().select("length", "_range", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_before"))
     within = Window.partitionBy("length", "_range").orderBy("_order", "doc_id", "piece")
