@@ -78,15 +78,16 @@ def connected(links: DataFrame) -> DataFrame:
     """For every node in ``links`` (a, b: long) the least node it is connected to: node, component.
 
     Each round points neighbours at the least node near them, so the number of rounds grows with the
-    logarithm of the longest chain. A round is a written table; no links give no rows.
+    logarithm of the longest chain. A round is a written table, and so are the least neighbours, which lets
+    Spark split the links of a node with very many. No links give no rows.
     """
     pairs = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()
     before = None
     while True:
         both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least"))
+        least = checkpoint_table(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least")), "least-neighbours")
         upper = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
-        least = upper.groupBy("a").agg(F.min("b").alias("least"))
+        least = checkpoint_table(upper.groupBy("a").agg(F.min("b").alias("least")), "least-neighbours")
         lower = upper.join(least, "a").where("b > least").select(F.col("b").alias("a"), F.col("least").alias("b"))
         pairs = checkpoint_table(lower.unionByName(least.select("a", F.col("least").alias("b"))).distinct(), "links")
         now = pairs.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()

@@ -68,7 +68,7 @@ def _lines(words: Words) -> tuple[np.ndarray, np.ndarray]:
     breaks = np.flatnonzero(data == 0x0A)
     begin = np.unique(np.concatenate([bounds[:-1][np.diff(bounds) > 0], breaks + 1]))
     begin = begin[begin < len(data)]
-    stop = np.append(begin[1:], len(data))
+    stop = np.append(begin, len(data))[1:]
     stop = np.where(data[stop - 1] == 0x0A, stop - 1, stop)
     held = np.searchsorted(words.start, stop) > np.searchsorted(words.start, begin)
     begin, stop = begin[held], stop[held]
@@ -88,10 +88,11 @@ def _repeated(words: Words) -> np.ndarray:
     whole = np.flatnonzero(row[:-2] == row[2:])
     order = whole[np.argsort(key[whole], kind="stable")]
     same = key[order][1:] == key[order][:-1]
-    twice = order[np.append(same, False) | np.append(False, same)]
-    covered = np.zeros(len(row), bool)
+    twice, covered = np.zeros(len(order), bool), np.zeros(len(row), bool)
+    twice[1:] |= same
+    twice[:-1] |= same
     for k in range(3):
-        covered[twice + k] = True
+        covered[order[twice] + k] = True
     return np.bincount(row[covered], minlength=n)
 
 

@@ -161,8 +161,12 @@ def remove_repeats(docs: DataFrame, window: int = 50, first: int = 25) -> DataFr
 
 
 def _shared(places: DataFrame, owner: str) -> DataFrame:
-    """Keys that more than one owner has, with the least."""
-    return places.groupBy("key", "check").agg(F.min(owner).alias("least"), F.max(owner).alias("most")).where("least < most").drop("most")
+    """Keys that more than one owner has, with the least.
+
+    They are a table of their own, so that Spark can split the places of a frequent key when it joins them.
+    """
+    shared = places.groupBy("key", "check").agg(F.min(owner).alias("least"), F.max(owner).alias("most")).where("least < most").drop("most")
+    return checkpoint_table(shared, "shared-windows")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
