@@ -55,8 +55,12 @@ def scores(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
 
 def fit(texts: list[str], labels: list[int]) -> np.ndarray:
     """Weights learned by FTRL-proximal updates, one example after the other."""
-    rows, bins, value = features(pa.array(texts, pa.large_string()))
-    ends = np.searchsorted(rows, np.arange(len(texts) + 1))
+    examples = []
+    for at in range(0, len(texts), 100):
+        rows, bins, value = features(pa.array(texts[at : at + 100], pa.large_string()))
+        ends = np.searchsorted(rows, np.arange(len(texts[at : at + 100]) + 1))
+        bins, value = bins.astype(np.int32), value.astype(np.float32)
+        examples += [(bins[a:b].copy(), value[a:b].copy()) for a, b in zip(ends, ends[1:], strict=False)]
     z, n, order = np.zeros((1 << BITS) + 1), np.zeros((1 << BITS) + 1), np.random.default_rng(7)
 
     def weight(i: np.ndarray) -> np.ndarray:
@@ -65,8 +69,7 @@ def fit(texts: list[str], labels: list[int]) -> np.ndarray:
 
     for _ in range(EPOCHS):
         for k in order.permutation(len(texts)):
-            i = np.append(bins[ends[k] : ends[k + 1]], 1 << BITS)
-            x = np.append(value[ends[k] : ends[k + 1]], 1.0)
+            i, x = np.append(examples[k][0], 1 << BITS), np.append(examples[k][1], 1.0)
             w = weight(i)
             gradient = (1 / (1 + np.exp(-(w @ x))) - labels[k]) * x
             z[i] += gradient - (np.sqrt(n[i] + gradient**2) - np.sqrt(n[i])) / ALPHA * w
