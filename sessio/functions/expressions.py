@@ -90,11 +90,14 @@ def decode(col: str | Column, mapping: Iterable[tuple[str, str]]) -> Column:
 
 
 def pct_half_up(num: Column, den: Column, scale: int = 2, precision: int = 5) -> Column:
-    """100 × num / den as an exact decimal rounded half up; NULL when den is 0 or NULL."""
-    n = num.cast("decimal(38,10)")
-    d = den.cast("decimal(38,10)")
-    ratio = F.when(d != 0, F.lit(100) * n / d)
-    return F.round(ratio, scale).cast(f"decimal({precision},{scale})")
+    """100 × num / den of whole numbers (den positive), rounded half up once; NULL when den is 0 or NULL.
+
+    Works on integers throughout, since a decimal quotient is itself already rounded.
+    """
+    n, d = num.cast("decimal(38,0)"), den.cast("decimal(38,0)")
+    twice = F.abs(n) * F.lit(200 * 10**scale) + d
+    units = F.when(d != 0, (twice - twice % (d * 2)) / (d * 2)) * F.signum(n).cast("int")
+    return (units / F.lit(10**scale)).cast(f"decimal({precision},{scale})")
 
 
 def ratio_pct(num: Column, den: Column) -> Column:

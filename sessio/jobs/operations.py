@@ -125,12 +125,14 @@ def source_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def typed_source_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read every source with its schema, quarantine rows that break its rules, and count."""
+    """Read every source with its schema and flags as booleans, quarantine rows that break its rules, and count."""
     s = Sources(spark, data_dir)
     root = fresh_path(spark, "quarentena_fontes")
     out = None
     for name in SOURCE_NAMES:
-        df = s.table(name)
+        if name == "run_log":  # written by the loads themselves
+            continue
+        df = q.normalize_flags(s.table(name), name)
         rejects = materialize(q.typed_load_rejects(df, name), f"{root}/{name}")
         tally = df.select(F.lit(1).alias("r"), F.lit(0).alias("j")).unionByName(
             rejects.select(F.lit(0).alias("r"), F.lit(1).alias("j"))

@@ -22,9 +22,6 @@ from ..functions.expressions import date_from_parts, flag_true
 SCOPE = ("id_orgao_julgador", "id_estado", "id_municipio")
 # Reference leap year for yearly month-day expansion.
 _REF_YEAR = 2000
-# Dated rules are clipped to this span so that a typo in a year cannot explode.
-CALENDAR_MIN = dt.date(1900, 1, 1)
-CALENDAR_MAX = dt.date(2200, 12, 31)
 
 
 def normalize_holiday_flags(rules: DataFrame) -> DataFrame:
@@ -65,7 +62,7 @@ def _end_parts(year: Column) -> Column:
     )
 
 
-def dated_holiday_days(rules: DataFrame, first: dt.date = CALENDAR_MIN, last: dt.date = CALENDAR_MAX) -> DataFrame:
+def dated_holiday_days(rules: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
     """(dia, scope) for rules with a year: start through end inclusive, clipped to [first, last].
 
     A missing end part takes its start part; an invalid or reversed range
@@ -78,8 +75,8 @@ def dated_holiday_days(rules: DataFrame, first: dt.date = CALENDAR_MIN, last: dt
     ).where(F.col("s").isNotNull() & F.col("e").isNotNull())
     r = r.select(
         *SCOPE,
-        F.greatest(F.col("s"), F.lit(max(first, CALENDAR_MIN))).alias("s"),
-        F.least(F.col("e"), F.lit(min(last, CALENDAR_MAX))).alias("e"),
+        F.greatest(F.col("s"), F.lit(first)).alias("s"),
+        F.least(F.col("e"), F.lit(last)).alias("e"),
     ).where(F.col("s") <= F.col("e"))
     return r.select(F.explode(F.sequence("s", "e")).alias("dia"), *SCOPE)
 

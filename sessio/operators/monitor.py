@@ -23,13 +23,6 @@ FAILURE = "FALHA"
 ORDER = ("dt_execucao", "id_execucao")
 
 
-def _exact_rate(eff: str = "qtd_classificadas_efetiva", proc: str = "qtd_audiencias_processadas") -> Column:
-    """100 × effective / processed as an exact decimal; NULL when processed is 0 or NULL."""
-    e = F.col(eff).cast("decimal(20,0)")
-    p = F.col(proc).cast("decimal(20,0)")
-    return F.when(p != 0, F.lit(100).cast("decimal(20,0)") * e / p)
-
-
 def _drift_level(diff: Column) -> Column:
     return F.when(diff < -5, ALERT).when(diff < -2, WARN).otherwise(OK)
 
@@ -59,34 +52,42 @@ def daily_rate(runs: DataFrame, days: int = 90) -> DataFrame:
 
 
 def _last_two_successes(runs: DataFrame) -> DataFrame:
-    """Per version: latest and previous successful run with their exact rates."""
+    """Per version: latest and previous successful run with their effective and processed hearings."""
     w = Window.partitionBy("versao_regra").orderBy(*[F.col(c).desc() for c in ORDER])
-    s = successes(runs).select("versao_regra", "id_execucao", "dt_execucao", _exact_rate().alias("rate"))
+    s = successes(runs).select("versao_regra", "id_execucao", "dt_execucao", 
+        F.col("qtd_classificadas_efetiva").cast("decimal(10,0)").alias("e"), F.col("qtd_audiencias_processadas").cast("decimal(10,0)").alias("p"),
+    )
     s = s.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= 2)
     cur = s.where("rn = 1").select(
         "versao_regra", F.col("id_execucao").alias("id_atual"), F.col("dt_execucao").alias("dt_atual"),
-        F.col("rate").alias("rate_atual"),
+        F.col("e").alias("e_atual"), F.col("p").alias("p_atual"),
     )
     prev = s.where("rn = 2").select(
         "versao_regra", F.col("id_execucao").alias("id_anterior"), F.col("dt_execucao").alias("dt_anterior"),
-        F.col("rate").alias("rate_anterior"),
+        F.col("e").alias("e_anterior"), F.col("p").alias("p_anterior"),
     )
     return cur.join(prev, "versao_regra", "left")
 
 
+def _drift_parts() -> tuple[Column, Column]:
+    """Latest rate minus the previous one as a fraction of whole numbers; NULL when a run processed nothing."""
+    e1, p1, e0, p0 = (F.col(c) for c in ("e_atual", "p_atual", "e_anterior", "p_anterior"))
+    return e1 * p0 - e0 * p1, p1 * p0
+
+
 def rate_drift(runs: DataFrame) -> DataFrame:
     """Per version with two or more successes: latest rate minus the previous, with alert level."""
     t = _last_two_successes(runs).where(F.col("id_anterior").isNotNull())
-    diff = F.col("rate_atual") - F.col("rate_anterior")
+    num, den = _drift_parts()
     return t.select(
         "versao_regra",
         F.col("dt_atual").alias("dt_execucao_atual"),
-        F.col("rate_atual").cast("double").alias("pct_efetiva_atual"),
+        ratio_pct(F.col("e_atual"), F.col("p_atual")).alias("pct_efetiva_atual"),
         F.col("dt_anterior").alias("dt_execucao_anterior"),
-        F.col("rate_anterior").cast("double").alias("pct_efetiva_anterior"),
-        F.round(diff, 2).cast("decimal(7,2)").alias("delta_pct"),
-        _drift_level(diff).alias("status_alerta"),
-    )
+        ratio_pct(F.col("e_anterior"), F.col("p_anterior")).alias("pct_efetiva_anterior"),
+        pct_half_up(num, den, 2, 7).alias("delta_pct"),
+        F.when(den != 0, F.when(100 * num < -5 * den, ALERT).when(100 * num < -2 * den, WARN)).alias("_level"),
+    ).select("*", F.coalesce("_level", F.lit(OK)).alias("status_alerta")).drop("_level")
 
 
 def integrity_metrics(runs: DataFrame) -> DataFrame:
@@ -96,12 +97,12 @@ def integrity_metrics(runs: DataFrame) -> DataFrame:
     run, or a NULL drift, is 'OK'.
     """
     t = _last_two_successes(runs)
-    drift = F.round(F.col("rate_atual") - F.col("rate_anterior"), 2)
+    drift = pct_half_up(*_drift_parts(), 2, 7)
     return t.select(
         "versao_regra",
         F.col("id_atual").alias("id_execucao"),
-        F.round("rate_atual", 2).cast("decimal(5,2)").alias("pct_efetiva_atual"),
-        F.round("rate_anterior", 2).cast("decimal(5,2)").alias("pct_efetiva_anterior"),
+        pct_half_up(F.col("e_atual"), F.col("p_atual")).alias("pct_efetiva_atual"),
+        pct_half_up(F.col("e_anterior"), F.col("p_anterior")).alias("pct_efetiva_anterior"),
         drift.cast("decimal(5,2)").alias("drift"),
         _drift_level(drift).alias("alerta"),
     )

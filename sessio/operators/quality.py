@@ -88,13 +88,9 @@ def typed_load_rejects(df: DataFrame, table: str) -> DataFrame:
 
 def normalize_flags(df: DataFrame, table: str) -> DataFrame:
     """Flag texts of a source read as booleans ('S'/'true'; only 'S' for hearing suspension)."""
-    spec = TABLES[table]
-    out = df
-    for c in spec.flags:
-        out = out.withColumn(c, flag_true(c))
-    if table == "holiday_rules":
-        out = out.withColumn("in_suspende_audiencia", flag_true(df["in_suspende_audiencia"], ("S",)))
-    return out
+    only_s = {"in_suspende_audiencia"}
+    flags = {c: flag_true(c, ("S",)) if c in only_s else flag_true(c) for c in (*TABLES[table].flags, *only_s) if c in df.columns}
+    return df.withColumns(flags) if flags else df
 
 
 def population_profile(population: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Redesignation chains: follow repeated same-category rebookings to their last hearing.
 
 Each hearing has at most one outgoing link (to its next booking, when that one
-is eligible, has the same category and starts later), so chains are acyclic
-paths. They are resolved by pointer doubling: every round replaces each
+has the same category and starts later), so chains are acyclic
+paths. A hearing that is not eligible ends its chain. They are resolved by pointer doubling: every round replaces each
 pointer by its target's pointer, so a chain of length L needs about log2(L)
 rounds of one equi-join each, whatever the number of chains. Each round's
 state is written to the shared work folder, which cuts the lineage and lets a
@@ -20,10 +20,10 @@ from .hearings import ID, HearingRun
 
 
 def chain_links(run: HearingRun) -> DataFrame:
-    """(id, nxt) for anchors whose next booking is eligible, same category, and starts later."""
+    """(id, nxt) for anchors whose next booking has the same category and starts later."""
     elig = run.population.select(ID, "id_tipo_audiencia", "dt_inicio")
     nb = run.next_booking.select(ID, "id_proxima")
-    target = elig.select(
+    target = run.src.hearings.select(
         F.col(ID).alias("id_proxima"), F.col("id_tipo_audiencia").alias("t_next"), F.col("dt_inicio").alias("start_next")
     )
     links = elig.join(nb, ID).join(target, "id_proxima").where(
@@ -32,7 +32,7 @@ def chain_links(run: HearingRun) -> DataFrame:
     return links.select(ID, F.col("id_proxima").alias("nxt"))
 
 
-def resolve_chains(nodes: DataFrame, links: DataFrame, max_rounds: int = 64) -> DataFrame:
+def resolve_chains(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Per node: the last node reached by following links (``id_final``) and the links followed."""
     state = nodes.select(ID).join(links, ID, "left").select(
         ID,
@@ -40,7 +40,7 @@ def resolve_chains(nodes: DataFrame, links: DataFrame, max_rounds: int = 64) ->
         F.when(F.col("nxt").isNotNull(), 1).otherwise(0).alias("dist"),
     )
     state = checkpoint_table(state, "chains")
-    for _ in range(max_rounds):
+    while True:
         hop = state.select(F.col(ID).alias("ptr"), F.col("ptr").alias("ptr2"), F.col("dist").alias("dist2"))
         nxt = state.join(hop, "ptr", "left").select(
             ID,

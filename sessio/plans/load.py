@@ -22,7 +22,7 @@ from ..functions import codes
 from ..operators.monitor import integrity_metrics, metrics_long, metrics_wide
 from ..operators.rules import signal_hash
 from ..sources.schemas import FACT_COLUMNS, FLAG_COLUMNS
-from ..sources.storage import FactTable, RunLog, upsert_metrics
+from ..sources.storage import FactTable, RunLog, checkpoint_table, upsert_metrics
 from ..sources.tables import Sources
 from .hearings import ID, HearingRun, RunParams, fact_flag_columns
 
@@ -103,7 +103,7 @@ def run_load(
     as_of: dt.date = dt.date(2026, 1, 10),
     run_id: str | None = None,
     user: str = "sessio",
-    origin: str = "CRON",
+    origin: str | None = None,
     lookback_days: int | None = None,
     params: RunParams | None = None,
 ) -> DataFrame:
@@ -114,6 +114,7 @@ def run_load(
     """
     spark = target.spark
     run_id = run_id or str(uuid.uuid4())
+    origin = origin or ("REPROCESSAMENTO" if lookback_days else "CRON")
     if target.runs.has_success(run_id):
         return target.fact_view()
     started = time.monotonic()
@@ -124,7 +125,7 @@ def run_load(
         wm = wm_in - dt.timedelta(days=lookback_days) if lookback_days else wm_in
         p = (params or RunParams()).with_(watermark=wm, as_of=as_of)
         run = HearingRun(src, p)
-        rows = fact_rows(run, version)
+        rows = checkpoint_table(fact_rows(run, version), "fact-updates")
         before = target.fact.read().where(F.col("versao_regra") == version).count()
         target.fact.upsert(rows, run_id, now)
         fact_now = target.fact.read().where(F.col("versao_regra") == version)
@@ -146,7 +147,7 @@ def run_load(
         )
         error = None
     except Exception as exc:
-        log = dict(status="FALHA", mensagem_erro=str(exc)[:2000])
+        log = dict(status="FALHA", mensagem_erro=str(exc))
         error = exc
     from ..sources.storage import run_row
 
@@ -168,17 +169,18 @@ def replace_range_reload(
     src: Sources,
     target: LoadTarget,
     version: str = "2.0",
-    first: dt.date = dt.date(1900, 1, 1),
-    last: dt.date = dt.date(2200, 12, 31),
+    first: dt.date | None = None,
+    last: dt.date | None = None,
     as_of: dt.date = dt.date(2026, 1, 10),
     run_id: str | None = None,
 ) -> DataFrame:
     """Replace the version's rows whose hearing starts in [first, last] by a fresh classification.
 
-    The full span with an always-true range is the full reset; applying it
-    twice gives the same rows.
+    A missing bound is open, so without bounds this is the full reset. Applying it twice gives the same
+    rows.
     """
     run_id = run_id or str(uuid.uuid4())
     run = HearingRun(src, RunParams(as_of=as_of))
-    target.fact.replace_range(version, first, last, fact_rows(run, version), run_id, dt.datetime.now(dt.timezone.utc))
+    rows = checkpoint_table(fact_rows(run, version), "fact-updates")
+    target.fact.replace_range(version, first, last, rows, run_id, dt.datetime.now(dt.timezone.utc))
     return target.fact_view()

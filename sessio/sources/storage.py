@@ -3,17 +3,19 @@
 Everything is written as Parquet under a folder the caller passes in; the
 default root is the cluster's shared ``spark.checkpoint.dir``. Writers never
 overwrite a path that the same job is reading: a new version of a table is
-first written to a fresh staging folder and only then published, and only the
-partitions it touches are replaced (dynamic partition overwrite).
+first written to a fresh folder and only then published. The fact table publishes
+snapshots: a short list names the folder of every current partition.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import tempfile
+import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -84,6 +86,11 @@ FACT_STORED_SCHEMA = T.StructType(
 FACT_PARTITIONS = ("versao_regra", "mes")
 
 
+def partition_name() -> Column:
+    """Partition of a fact row: its rule version and the month of the hearing."""
+    return F.concat_ws("_", "versao_regra", F.coalesce("mes", F.lit("none")))
+
+
 class DuplicateKeyError(ValueError):
     """An update batch holds the same key twice; nothing was written."""
 
@@ -100,27 +107,46 @@ class FactTable:
         self.spark = spark
         self.path = path.rstrip("/")
 
+    def _versions(self) -> str:
+        return f"{self.path}/_versions"
+
+    def _folders(self) -> dict[str, str]:
+        """Folder of every current partition, by its name, from the latest published list."""
+        fs, p = _fs(self.spark, self._versions())
+        if not fs.exists(p):
+            return {}
+        latest = max((str(f.getPath()) for f in fs.listStatus(p) if f.getPath().getName().endswith(".json")), default=None)
+        return json.loads(self.spark.read.text(latest, wholetext=True).first()[0]) if latest else {}
+
     def exists(self) -> bool:
-        return path_exists(self.spark, self.path)
+        return path_exists(self.spark, self._versions())
 
     def read(self) -> DataFrame:
-        if not self.exists():
+        """The rows of the latest snapshot; later loads leave the files of this one alone."""
+        folders = sorted(self._folders().values())
+        if not folders:
             return self.spark.createDataFrame([], FACT_STORED_SCHEMA)
-        # Partitions may have been replaced since the last listing of this path.
-        self.spark.catalog.refreshByPath(self.path)
-        return self.spark.read.schema(FACT_STORED_SCHEMA).parquet(self.path)
-
-    def _publish(self, rows: DataFrame) -> None:
-        staging = fresh_path(self.spark, "fact-staging")
-        rows.select(*[f.name for f in FACT_STORED_SCHEMA.fields]).write.partitionBy(*FACT_PARTITIONS).parquet(staging)
-        staged = self.spark.read.schema(FACT_STORED_SCHEMA).parquet(staging)
-        (
-            staged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*FACT_PARTITIONS)
-            .parquet(self.path)
-        )
-        self.spark.catalog.refreshByPath(self.path)
+        return self.spark.read.schema(FACT_STORED_SCHEMA).parquet(*folders)
+
+    def _publish(self, rows: DataFrame, touched: list[str]) -> None:
+        """Write ``rows`` to a new folder and let them take the place of the ``touched`` partitions.
+
+        A touched partition without rows disappears. Readers see the old list of folders or the new one.
+        """
+        columns = [f.name for f in FACT_STORED_SCHEMA.fields]
+        name = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        data = f"{self.path}/{name}"
+        rows.select(*columns, partition_name().alias("_part")).write.partitionBy("_part").parquet(data)
+        fs, p = _fs(self.spark, data)
+        written = {f.getPath().getName().removeprefix("_part="): str(f.getPath()) for f in fs.listStatus(p) if f.isDirectory()}
+        current = {part: folder for part, folder in self._folders().items() if part not in touched} | written
+        _, draft = _fs(self.spark, f"{self._versions()}/{name}.draft")
+        _, final = _fs(self.spark, f"{self._versions()}/{name}.json")
+        out = fs.create(draft)
+        out.write(bytearray(json.dumps(current).encode()))
+        out.close()
+        if not fs.rename(draft, final):
+            raise OSError(f"could not publish {final}")
 
     def upsert(self, updates: DataFrame, run_id: str, now: dt.datetime) -> None:
         """Insert new keys with count 1; replace existing ones and add 1 to their count.
@@ -140,8 +166,8 @@ class FactTable:
             return
         keys = upd.select(*FACT_KEYS, F.lit(True).alias("_upd"))
         old_parts = cur.join(keys, list(FACT_KEYS), "left_semi").select(*FACT_PARTITIONS)
-        touched = upd.select(*FACT_PARTITIONS).unionByName(old_parts).distinct()
-        cur_t = cur.join(F.broadcast(touched), list(FACT_PARTITIONS), "left_semi")
+        touched = [r[0] for r in upd.select(*FACT_PARTITIONS).unionByName(old_parts).select(partition_name()).distinct().collect()]
+        cur_t = cur.where(partition_name().isin(touched))
         old = cur_t.select(
             *FACT_KEYS,
             F.col("nro_reprocessamento").alias("_old_n"),
@@ -162,32 +188,33 @@ class FactTable:
             F.lit(run_id).alias("id_execucao"),
         )
         untouched_rows = cur_t.join(keys, list(FACT_KEYS), "left_anti")
-        self._publish(untouched_rows.unionByName(merged.select(*untouched_rows.columns)))
+        self._publish(untouched_rows.unionByName(merged.select(*untouched_rows.columns)), touched)
 
-    def replace_range(self, version: str, first: dt.date, last: dt.date, recomputed: DataFrame, run_id: str, now: dt.datetime) -> None:
+    def replace_range(self, version: str, first: dt.date | None, last: dt.date | None, recomputed: DataFrame, run_id: str, now: dt.datetime) -> None:
         """Delete the version's rows whose hearing starts in [first, last] and insert ``recomputed``
-        (restricted to that range) with count 1. Other rows are kept as they are."""
-        start = F.lit(dt.datetime.combine(first, dt.time())).cast("timestamp_ntz")
-        end = F.lit(dt.datetime.combine(last + dt.timedelta(days=1), dt.time())).cast("timestamp_ntz")
-        in_range = (F.col("dt_audiencia") >= start) & (F.col("dt_audiencia") < end)
-        new = recomputed.where(in_range).withColumn("mes", F.date_format("dt_audiencia", "yyyy-MM"))
+        (restricted to that range) with count 1. A missing bound is open. Other rows are kept as they are."""
+        in_range = F.lit(True)
+        if first:
+            in_range &= F.col("dt_audiencia") >= F.lit(dt.datetime.combine(first, dt.time())).cast("timestamp_ntz")
+        if last:
+            in_range &= F.col("dt_audiencia") < F.lit(dt.datetime.combine(last + dt.timedelta(days=1), dt.time())).cast("timestamp_ntz")
         ts = F.lit(now).cast("timestamp")
-        new = new.select(
-            *[c for c in new.columns if c not in ("nro_reprocessamento", "data_calculo", "data_ult_reprocessamento", "id_execucao")],
-            F.lit(1).alias("nro_reprocessamento"), ts.alias("data_calculo"), ts.alias("data_ult_reprocessamento"),
-            F.lit(run_id).alias("id_execucao"),
-        )
-        cur = self.read().where(F.col("versao_regra") == version)
-        first_m, last_m = first.strftime("%Y-%m"), last.strftime("%Y-%m")
-        month_in = (F.col("mes") >= first_m) & (F.col("mes") <= last_m)
-        kept = cur.where(month_in & ~in_range)
-        rows = kept.unionByName(new.select(*kept.columns))
-        self._publish(rows)
+        new = recomputed.where(in_range).withColumns({
+            "mes": F.date_format("dt_audiencia", "yyyy-MM"), "nro_reprocessamento": F.lit(1), "data_calculo": ts,
+            "data_ult_reprocessamento": ts, "id_execucao": F.lit(run_id),
+        })
+        current = self.read().where(F.col("versao_regra") == version)
+        touched = [r[0] for r in current.where(in_range).select(partition_name()).union(new.select(partition_name())).distinct().collect()]
+        kept = current.where(partition_name().isin(touched) & ~in_range)
+        self._publish(kept.unionByName(new.select(*kept.columns)), touched)
 
 
 # ---- append-only run log -----------------------------------------------------------
 class RunLog:
-    """Append-only audit log of load runs; appending an id already present is a no-op."""
+    """Append-only audit log of load runs.
+
+    Appending an id again is a no-op, except that a success can follow a failure of the same id.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -206,7 +233,9 @@ class RunLog:
         new = rows.select(*[F.col(f.name).cast(f.dataType) for f in RUN_LOG_SCHEMA.fields])
         new = new.dropDuplicates(["id_execucao"])
         if path_exists(self.spark, self.path):
-            new = new.join(self.read().select("id_execucao"), "id_execucao", "left_anti")
+            known = self.read().select(F.col("id_execucao").alias("_id"), F.col("status").alias("_status"))
+            again = (F.col("id_execucao") == F.col("_id")) & ((F.col("status") != "SUCESSO") | (F.col("_status") == "SUCESSO"))
+            new = new.join(known, again, "left_anti")
         staged = checkpoint_table(new, "runlog-staging")
         staged.write.mode("append").parquet(self.path)
 

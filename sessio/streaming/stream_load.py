@@ -70,7 +70,10 @@ class StreamLoad:
         return df
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Classify arrived + pending hearings; append closed ones once, keep the rest pending."""
+        """Classify arrived + pending hearings; append closed ones once, keep all others pending.
+
+        Also hearings that are not eligible yet stay pending: a later run date can make them so.
+        """
         arrived = batch.select(ID)
         prev = self.pending().select(ID)
         todo = checkpoint_table(arrived.unionByName(prev).distinct(), "stream-todo")
@@ -79,11 +82,12 @@ class StreamLoad:
         labelled = run.published_v2.select(*RESULT_COLUMNS).join(done, ID, "left_anti")
         labelled = checkpoint_table(labelled, "stream-labelled")
         labelled.write.mode("append").parquet(self.result_path)
-        still = checkpoint_table(run.held_back, "stream-pending")
+        left = todo.join(self.result().select(ID), ID, "left_anti").join(run.held_back, ID, "left")
+        still = checkpoint_table(left.select(*self.pending().columns), "stream-pending")
         still.write.mode("overwrite").parquet(self.pending_path)
 
     def run(self, max_files_per_trigger: int | None = None) -> DataFrame:
-        """Consume every available hearing file, then return the result table."""
+        """Consume every available hearing file, look at pending hearings again, and return the result table."""
         reader = self.spark.readStream.schema(TABLES["hearings"].schema)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -98,6 +102,8 @@ class StreamLoad:
             .start()
         )
         q.awaitTermination()
+        # A window can close without any new file.
+        self.process_batch(self.pending(), -1)
         return self.result()
 
     def _hearings_location(self) -> tuple[str, str | None]:

@@ -7,9 +7,9 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from sessio.plans.hearings import HearingRun, RunParams
 from sessio.plans.load import LoadTarget, fact_rows, replace_range_reload, run_load
-from sessio.sources.storage import DuplicateKeyError, FactTable
+from sessio.plans.hearings import HearingRun, RunParams
+from sessio.sources.storage import DuplicateKeyError, FactTable, RunLog, run_row
 from sessio.sources.tables import Sources
 from sessio.streaming.stream_load import StreamLoad
 
@@ -102,4 +102,27 @@ def test_stream_equals_batch(spark, small, tmp_path):
     # A restart from the checkpoint finds no new input and leaves the result as it was.
     assert sorted(map(tuple, load.run().collect())) == sorted(map(tuple, want.collect()))
     held = HearingRun(Sources(spark, small), RunParams()).held_back.count()
-    assert load.pending().count() == held
+    assert load.pending().where("motivo is not null").count() == held
+
+
+def test_stream_restarted_at_a_later_date_equals_that_dates_batch(spark, small, tmp_path):
+    root = str(tmp_path / "later")
+    StreamLoad(spark, small, root, dt.date(2025, 6, 30)).run()
+    got = StreamLoad(spark, small, root, dt.date(2026, 1, 10)).run()
+    assert got.count() == _published(spark, small).count()
+
+
+def test_reset_at_an_earlier_date_leaves_that_dates_rows(spark, small, tmp_path):
+    src = Sources(spark, small)
+    target = LoadTarget(spark, str(tmp_path / "reset"))
+    run_load(src, target, "2.0", dt.date(2026, 1, 10))
+    earlier = HearingRun(src, RunParams(as_of=dt.date(2025, 6, 30)))
+    after = replace_range_reload(src, target, "2.0", as_of=dt.date(2025, 6, 30))
+    assert after.count() == fact_rows(earlier, "2.0").count()
+
+
+def test_success_follows_a_failure_of_the_same_run(spark, tmp_path):
+    log = RunLog(spark, str(tmp_path / "log"))
+    for status in ("FALHA", "SUCESSO", "SUCESSO", "FALHA"):
+        log.append(run_row(spark, id_execucao="x", versao_regra="2.0", status=status, mensagem_erro="e" * 5000))
+    assert sorted(r["status"] for r in log.read().collect()) == ["FALHA", "SUCESSO"] and log.has_success("x")
