@@ -79,8 +79,8 @@ def mix_sources(
         .withColumn("_uses", F.when(F.col("source_size") > 0, F.greatest(uses, F.lit(0))).otherwise(0).cast("long"))
         .withColumn("positions", F.when(F.col("_uses") > 0, places).otherwise(F.array().cast("array<double>")))
         .withColumn("taken", F.col("size") * F.col("_uses"))
+        .orderBy(F.asc_nulls_last(F.get("positions", F.lit(0))), "_order")
         .select(*docs.columns, *own)
-        .orderBy(F.asc_nulls_last(F.get("positions", F.lit(0))))
     )
 
 
