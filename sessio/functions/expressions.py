@@ -26,11 +26,6 @@ def lit_date(value: str | dt.date) -> Column:
     return F.lit(value if isinstance(value, dt.date) else dt.date.fromisoformat(value))
 
 
-def day_start(date_col: Column) -> Column:
-    """Midnight of a date as a TIMESTAMP_NTZ."""
-    return F.to_timestamp_ntz(F.date_format(date_col, "yyyy-MM-dd"))
-
-
 def as_ntz(date_col: Column) -> Column:
     """A DATE widened to TIMESTAMP_NTZ midnight (no time zone involved)."""
     return date_col.cast("timestamp_ntz")

@@ -99,39 +99,40 @@ def redesignation_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---- signals ------------------------------------------------------------------------
-def _signal(spark: SparkSession, data_dir: str, expr) -> DataFrame:
-    run = _run(spark, data_dir)
-    return run.window_signals.select(ID, expr.alias("flag"))
+def _signal(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
+    """Whether any of the named window signals is raised; only their sources are read."""
+    found = _run(spark, data_dir).window_signals(*names)
+    return found.select(ID, F.greatest(F.lit(False), *names).alias("flag"))
 
 
 def jurisdiction_signal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lack-of-jurisdiction event in the window [d, L 23:59:59]."""
-    return _signal(spark, data_dir, F.col("jurisdiction"))
+    return _signal(spark, data_dir, "jurisdiction")
 
 
 def document_signal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow-up document issued in the window."""
-    return _signal(spark, data_dir, F.col("doc"))
+    return _signal(spark, data_dir, "doc")
 
 
 def expert_exam_signal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open expert exam with a valid deadline booked in the window."""
-    return _signal(spark, data_dir, F.col("exam"))
+    return _signal(spark, data_dir, "exam")
 
 
 def closing_signal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closing-of-evidence hearing booked in (t, L 00:00]."""
-    return _signal(spark, data_dir, F.col("closing"))
+    return _signal(spark, data_dir, "closing")
 
 
 def judgment_signal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdict event in the window, or judgment/conciliation hearing booked in (t, L 00:00]."""
-    return _signal(spark, data_dir, F.col("judg_event") | F.col("judg_booking"))
+    return _signal(spark, data_dir, "judg_event", "judg_booking")
 
 
 def later_verdict_signal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdict event of the case at any time strictly after the hearing's start."""
-    return _run(spark, data_dir).later_verdict.select(ID, F.col("later_verdict").alias("flag"))
+    return _run(spark, data_dir).later_verdict().select(ID, F.col("later_verdict").alias("flag"))
 
 
 def hearing_signal_flags(spark: SparkSession, data_dir: str) -> DataFrame:

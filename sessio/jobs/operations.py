@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import monitor as mon
 from ..operators import quality as q
-from ..plans.load import LoadTarget, refresh_metrics, replace_range_reload as _replace_range, run_load
+from ..plans.load import LoadTarget, replace_range_reload as _replace_range, run_load
 from ..sources.schemas import SOURCE_NAMES
 from ..sources.storage import fresh_path, materialize
 from ..sources.tables import Sources
@@ -68,13 +69,6 @@ def latest_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return mon.latest_run(_runs(spark, data_dir))
 
 
-def verify_audit_chain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stamp the run log's record-hash chain, store it, and verify every link of the stored copy."""
-    stamped = mon.stamp_chain(_runs(spark, data_dir))
-    stored = materialize(stamped, fresh_path(spark, "trilha_execucao_encadeada"))
-    return mon.verify_audit_chain(stored)
-
-
 def integrity_metrics_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per version: current and previous successful rate, drift and alert, upserted in long form."""
     from ..sources.storage import upsert_metrics
@@ -108,20 +102,24 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows whose references point nowhere, per reference; NULL references counted apart."""
     s = Sources(spark, data_dir)
-    parts = [
-        q.orphan_counts(s.hearings, "id_processo_trf", s.cases, "id_processo", "hearing_case"),
-        q.orphan_counts(s.hearings, "id_sala_fisica", s.rooms, "id_sala_fisica", "hearing_room"),
-        q.orphan_counts(s.hearings, "id_pessoa_realizador", s.staff, "id_usuario", "hearing_judge"),
-        q.orphan_counts(s.hearings, "id_tipo_audiencia", s.lookup_domain("tipo_audiencia"), "id", "hearing_type"),
-        q.orphan_counts(s.docket_events, "id_processo", s.cases, "id_processo", "event_case"),
-        q.orphan_counts(s.docket_events, "id_evento", s.lookup_domain("evento"), "id", "event_code"),
-        q.orphan_counts(s.expert_exams, "id_proc_parte_exp_ultimo", s.party_deadlines, "id_processo_parte_expediente", "exam_deadline"),
-        q.orphan_counts(s.party_deadlines, "id_processo_expediente", s.issued_documents, "id_processo_expediente", "deadline_document"),
+    types, events = (s.lookup_domain(domain).select("id") for domain in ("tipo_audiencia", "evento"))
+    cases = s.cases.select("id_processo")
+    found = [
+        q.orphan_counts(s.hearings, {
+            "hearing_case": ("id_processo_trf", cases),
+            "hearing_room": ("id_sala_fisica", s.rooms.select("id_sala_fisica")),
+            "hearing_judge": ("id_pessoa_realizador", s.staff.select("id_usuario")),
+            "hearing_type": ("id_tipo_audiencia", types),
+        }),
+        q.orphan_counts(s.docket_events, {"event_case": ("id_processo", cases), "event_code": ("id_evento", events)}),
+        q.orphan_counts(s.expert_exams, {
+            "exam_deadline": ("id_proc_parte_exp_ultimo", s.party_deadlines.select("id_processo_parte_expediente")),
+        }),
+        q.orphan_counts(s.party_deadlines, {
+            "deadline_document": ("id_processo_expediente", s.issued_documents.select("id_processo_expediente")),
+        }),
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, found)
 
 
 def typed_source_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,9 +169,3 @@ def replace_range_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     target = LoadTarget(spark, fresh_path(spark, "carga"))
     run_load(src, target, "2.0", AS_OF)
     return _replace_range(src, target, "2.0", as_of=AS_OF)
-
-
-def metrics_after_load(spark: SparkSession, target_root: str) -> DataFrame:
-    """Integrity metrics (wide form) of a load target."""
-    return refresh_metrics(LoadTarget(spark, target_root), dt.datetime.now(dt.timezone.utc))
-

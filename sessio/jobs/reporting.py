@@ -15,7 +15,7 @@ from ..plans.catalog import catalog_seed
 from ..plans.hearings import ID, HearingRun, RunParams
 from ..plans.load import fact_rows, high_watermark as _high_watermark
 from ..sources.schemas import FLAG_COLUMNS
-from ..sources.storage import fresh_path, materialize
+from ..sources.storage import checkpoint_table, fresh_path, materialize
 from ..sources.tables import Sources
 from .classification import _fingerprint, _run
 
@@ -187,7 +187,7 @@ def missed_by_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     earlier load never published are lost to the incremental load.
     """
     src = Sources(spark, data_dir)
-    loaded = HearingRun(src, RunParams(as_of=dt.date(2025, 6, 30))).published_v2
+    loaded = checkpoint_table(HearingRun(src, RunParams(as_of=dt.date(2025, 6, 30))).published_v2, "earlier-load")
     wm = _high_watermark(loaded).first()[0]
     now = HearingRun(src, RunParams(as_of=dt.date(2026, 1, 10))).published_v2
     lost = now.join(loaded.select(ID), ID, "left_anti").where(F.to_date("dt_audiencia") <= F.lit(wm.date()))

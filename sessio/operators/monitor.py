@@ -1,8 +1,8 @@
-"""Run-log monitoring: rates, drift, alerts, bands, gaps, anomalies and the audit chain.
+"""Run-log monitoring: rates, drift, alerts, bands, gaps and anomalies.
 
 The run log holds one row per classification run; it is small and its size
-does not grow with the data, so windows partitioned only by rule version (or
-not partitioned, for the audit chain) are safe here. Runs are ordered by
+does not grow with the data, so windows partitioned only by rule version are
+safe here. Runs are ordered by
 ``dt_execucao`` with ties broken by ``id_execucao`` everywhere.
 """
 
@@ -247,45 +247,3 @@ def retention_keep(runs: DataFrame, as_of: dt.date, months: int = 6) -> DataFram
     old = utc_date(F.col("dt_execucao")) < cutoff_date
     drop = F.coalesce((F.col("status") == SUCCESS) & old, F.lit(False))
     return runs.where(~drop)
-
-
-# ---- audit chain --------------------------------------------------------------
-_CHAIN_FIELDS = (
-    "id_execucao", "versao_regra", "dt_execucao", "usuario", "origem_execucao", "qtd_audiencias_processadas",
-    "qtd_classificadas_efetiva", "qtd_classificadas_adiada", "watermark_entrada_dt_audiencia",
-    "watermark_saida_dt_audiencia", "duracao_ms", "status",
-)
-
-
-def record_hash(cols: tuple[str, ...] = _CHAIN_FIELDS) -> Column:
-    """SHA-256 of a run record's audited fields, NULL-safe and type-stable."""
-    parts = [F.coalesce(F.col(c).cast("string"), F.lit("␀")) for c in cols]
-    return F.sha2(F.concat_ws("␟", *parts), 256)
-
-
-def stamp_chain(runs: DataFrame) -> DataFrame:
-    """Add ``hash_registro`` and ``hash_anterior`` (the predecessor's record hash).
-
-    The run log is fixed-size, so one global ordering window is acceptable.
-    """
-    w = Window.orderBy(*ORDER)
-    return runs.withColumn("hash_registro", record_hash()).withColumn(
-        "hash_anterior", F.lag("hash_registro").over(w)
-    )
-
-
-def verify_audit_chain(stamped: DataFrame) -> DataFrame:
-    """Per run: whether its stored record hash and predecessor link still match.
-
-    An altered record breaks its own hash and its successor's link; an
-    inserted or removed record breaks the link of the record after it.
-    """
-    w = Window.orderBy(*ORDER)
-    recomputed = stamped.withColumn("hash_atual", record_hash()).withColumn(
-        "anterior_atual", F.lag("hash_atual").over(w)
-    )
-    return recomputed.select(
-        "id_execucao", "dt_execucao",
-        (F.col("hash_registro") == F.col("hash_atual")).alias("registro_ok"),
-        F.col("hash_anterior").eqNullSafe(F.col("anterior_atual")).alias("elo_ok"),
-    ).withColumn("quebra", ~(F.col("registro_ok") & F.col("elo_ok")))

@@ -6,6 +6,8 @@ plus, where a key must be unique, one shuffle on that key.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,14 +57,21 @@ def check_constraints(violations: DataFrame) -> DataFrame:
     )
 
 
-def orphan_counts(rows: DataFrame, ref_col: str, targets: DataFrame, target_col: str, name: str) -> DataFrame:
-    """(referencia, qtd_orfaos, qtd_nulos) for one reference: NULLs are not orphans."""
-    t = targets.select(F.col(target_col).alias("_ref")).distinct().withColumn("_hit", F.lit(True))
-    j = rows.select(F.col(ref_col).alias("_ref")).join(t, "_ref", "left")
-    return j.agg(
-        F.count(F.when(F.col("_ref").isNotNull() & F.col("_hit").isNull(), 1)).alias("qtd_orfaos"),
-        F.count(F.when(F.col("_ref").isNull(), 1)).alias("qtd_nulos"),
-    ).select(F.lit(name).alias("referencia"), "qtd_orfaos", "qtd_nulos")
+def orphan_counts(rows: DataFrame, references: dict[str, tuple[str, DataFrame]]) -> DataFrame:
+    """(referencia, qtd_orfaos, qtd_nulos) for every reference of one table, in one pass over it.
+
+    ``references`` maps a name to the referring column of ``rows`` and a one-column DataFrame of the keys
+    that exist. Rows are counted by value before they meet the keys, so a frequent value stays one row.
+    NULL references are counted apart; a table without rows gives zeros.
+    """
+    used = F.explode(F.array(*[F.struct(F.lit(n).alias("name"), F.col(c).cast("long").alias("key")) for n, (c, _) in references.items()]))
+    counts = rows.select(used.alias("ref")).groupBy("ref.name", "ref.key").agg(F.count("*").alias("n"))
+    keys = [t.toDF("key").select(F.lit(n).alias("name"), F.col("key").cast("long"), F.lit(True).alias("found")) for n, (_, t) in references.items()]
+    joined = counts.join(reduce(DataFrame.unionByName, keys).distinct(), ["name", "key"], "left")
+    total = lambda name, test: F.coalesce(F.sum(F.when((F.col("name") == name) & test, F.col("n"))), F.lit(0))
+    missing, null = F.col("key").isNotNull() & F.col("found").isNull(), F.col("key").isNull()
+    found = [F.struct(F.lit(n).alias("referencia"), total(n, missing).alias("qtd_orfaos"), total(n, null).alias("qtd_nulos")) for n in references]
+    return joined.agg(F.array(*found).alias("found")).select(F.inline("found"))
 
 
 def typed_load_rejects(df: DataFrame, table: str) -> DataFrame:

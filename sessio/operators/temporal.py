@@ -14,7 +14,6 @@ would be quadratic in a busy key (one case may hold a large share of all rows).
   the (key, day) group, or on a later day, found by a running minimum over the
   per-day aggregates of the key, which hold one row per day whatever the
   volume.
-* Unbounded existence (``exists_after``): one max per key and a comparison.
 """
 
 from __future__ import annotations
@@ -59,6 +58,17 @@ def window_flags(
     name to the evidence kinds that raise it and the window they must fall in.
     Anchors whose window bounds are NULL get false.
     """
+    return window_flags_by_day(anchors, id_col, key, evidence_by_day(evidence, key, "ts", "kind"), flags)
+
+
+def window_flags_by_day(
+    anchors: DataFrame,
+    id_col: str,
+    key: str,
+    days_of_evidence: DataFrame,
+    flags: dict[str, tuple[Sequence[str], TimeWindow]],
+) -> DataFrame:
+    """``window_flags`` for evidence that ``evidence_by_day`` has reduced already."""
     windows = {w for _, w in flags.values()}
     lo_day = F.least(*[F.to_date(w.lo) for w in windows]) if len(windows) > 1 else F.to_date(next(iter(windows)).lo)
     hi_day = F.greatest(*[F.to_date(w.hi) for w in windows]) if len(windows) > 1 else F.to_date(next(iter(windows)).hi)
@@ -72,8 +82,7 @@ def window_flags(
         .withColumn("dia", F.explode(F.sequence(lo_day, hi_day)))
     )
     wanted = sorted({k for kinds, _ in flags.values() for k in kinds})
-    ev = evidence_by_day(evidence.where(F.col("kind").isin(*wanted)), key, "ts", "kind")
-    joined = days.join(ev, [key, "dia"])
+    joined = days.join(days_of_evidence.where(F.col("kind").isin(*wanted)), [key, "dia"])
 
     def inside(w: TimeWindow) -> Column:
         lo, hi = F.col(w.lo), F.col(w.hi)
@@ -178,11 +187,3 @@ def all_after(
     return pairs.select(
         F.col("aid").alias(anchor_id), "tie", "ets", *payload, F.row_number().over(w).alias("ordem")
     )
-
-
-def exists_after(anchors: DataFrame, anchor_id: str, key: str, anchor_ts: str, events: DataFrame, event_ts: str) -> DataFrame:
-    """Per anchor: does its key have an event strictly after the anchor (no upper bound)?"""
-    last = events.groupBy(F.col(key).alias("k")).agg(F.max(event_ts).alias("last_ts"))
-    an = anchors.select(F.col(anchor_id).alias("aid"), F.col(key).alias("k"), F.col(anchor_ts).alias("t"))
-    res = an.join(last, "k", "left")
-    return res.select(F.col("aid").alias(anchor_id), F.coalesce(F.col("last_ts") > F.col("t"), F.lit(False)).alias("flag"))

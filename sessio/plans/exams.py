@@ -38,12 +38,10 @@ def open_exam_panel(src: Sources, as_of: dt.date) -> DataFrame:
         F.col("id_processo_parte_expediente").alias("id_proc_parte_exp_ultimo"), "id_processo_expediente", "dt_prazo_legal_parte"
     )
     docs = src.issued_documents.where(F.col("ds_origem_expediente") == codes.EXAM_ORIGIN).select("id_processo_expediente")
-    people = F.broadcast(
-        src.person_documents.where(F.col("in_principal") == "S").select(
-            F.col("id_pessoa").alias("id_pessoa_perito"), F.trim("ds_nome_pessoa").alias("perito")
-        )
+    people = src.person_documents.where(F.col("in_principal") == "S").select(
+        F.col("id_pessoa").alias("id_pessoa_perito"), F.trim("ds_nome_pessoa").alias("perito")
     )
-    logins = F.broadcast(src.staff.select(F.col("id_usuario").alias("id_pessoa_perito"), F.col("ds_login").alias("login_perito")))
+    logins = src.staff.select(F.col("id_usuario").alias("id_pessoa_perito"), F.col("ds_login").alias("login_perito"))
     ref = (as_of - dt.timedelta(days=1)).strftime("%d/%m/%Y")
     j = (
         exams.join(spec, "id_especialidade")

@@ -12,17 +12,19 @@ Plan shape (one per run):
    shuffle join to the cases.
 2. Deadline ``L``: computed once per distinct (court, day) by
    :func:`~sessio.operators.calendar.nth_business_day` and joined back.
-3. Evidence: every source is filtered to the codes that matter and reduced to
-   (case, day, kind) before the single equi-join on (case, day) with the
-   anchors' window days; the next booking comes from a forward as-of join.
+3. Evidence: every source that the asked signals need is read once, filtered to
+   the codes that matter and reduced to (case, day, kind) before the single
+   equi-join on (case, day) with the anchors' window days; the next booking
+   comes from a forward as-of join.
 4. Rules: one ``CASE WHEN`` chain, first match wins, returning (rule, outcome).
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 from dataclasses import dataclass, field, replace
-from functools import cached_property
+from functools import cached_property, reduce
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame
@@ -40,7 +42,8 @@ from ..functions.expressions import (
 )
 from ..operators.calendar import court_scopes, nth_business_day
 from ..operators.rules import Rule, apply_rules, v2_rules
-from ..operators.temporal import TimeWindow, all_after, first_after, window_flags
+from ..operators.temporal import TimeWindow, all_after, evidence_by_day, first_after, window_flags, window_flags_by_day
+from ..sources.schemas import FLAG_COLUMNS
 from ..sources.storage import checkpoint_table
 from ..sources.tables import Sources
 
@@ -112,18 +115,16 @@ def enrich_hearings(src: Sources, hearings: DataFrame | None = None, active_case
     """Attach case, court, municipality, judge, type, class and phase labels.
 
     Inner joins: a hearing with no known type, case, room, judge, class or
-    active phase is dropped. The court comes from the room. Lookups, rooms and
-    staff are fixed-size and broadcast; the case table grows with the data and
-    is joined by a shuffle on the case id.
+    active phase is dropped. The court comes from the room. Lookups and rooms are
+    fixed-size and broadcast; Spark joins staff by its size, and the case table,
+    which grows with the data, by a shuffle on the case id.
     """
     h = src.hearings if hearings is None else hearings
     types = src.lookup_domain("tipo_audiencia").select(
         F.col("id").alias("id_tipo_audiencia"), F.col("descricao").alias("ds_tipo_audiencia")
     )
     rooms = F.broadcast(src.rooms.select("id_sala_fisica", "id_orgao_julgador", "id_municipio"))
-    judges = F.broadcast(
-        src.staff.select(F.col("id_usuario").alias("id_pessoa_realizador"), F.col("ds_nome").alias("magistrado"))
-    )
+    judges = src.staff.select(F.col("id_usuario").alias("id_pessoa_realizador"), F.col("ds_nome").alias("magistrado"))
     classes = src.lookup_domain("classe_judicial").select(
         F.col("id").alias("id_classe_judicial"), F.col("descricao").alias("ds_classe_judicial")
     )
@@ -148,6 +149,30 @@ def enrich_hearings(src: Sources, hearings: DataFrame | None = None, active_case
     return out.withColumn("id_processo", F.col(CASE))
 
 
+#: Window of docket events, documents and exams, and window of bookings, by the anchors' columns.
+RECORDED = TimeWindow("w_lo", "w_hi")
+BOOKED = TimeWindow("b_lo", "b_hi", lo_strict=True)
+#: Each signal of a window: the kinds of evidence that raise it, and the window.
+WINDOW_SIGNALS = {
+    "jurisdiction": (("jur",), RECORDED),
+    "doc": (("doc",), RECORDED),
+    "exam": (("exam",), RECORDED),
+    "closing": (("closing_bk",), BOOKED),
+    "judg_event": (("verdict", "verdict473"), RECORDED),
+    "judg_event_no473": (("verdict",), RECORDED),
+    "judg_booking": (("judg_bk",), BOOKED),
+}
+#: Docket event codes of each kind of evidence.
+DOCKET_KINDS = {
+    "jur": codes.JURISDICTION_EVENTS,
+    "verdict473": (codes.SETTLEMENT_DOUBT,),
+    "verdict": tuple(
+        c for c in (*codes.VERDICT_MERITS, *codes.VERDICT_NO_MERITS, codes.SENT_FOR_VERDICT) if c != codes.SETTLEMENT_DOUBT
+    ),
+}
+#: Hearing types whose booking is evidence.
+BOOKING_KINDS = {"closing_bk": codes.ENCERRAMENTO, "judg_bk": codes.JUDGMENT_BOOKING_TYPES}
+
 ENRICHED_COLUMNS = (
     ID, "id_processo", "nr_processo", "id_orgao_julgador", "id_municipio", "ds_tipo_audiencia",
     "ds_classe_judicial", "fase", "magistrado", "cd_processo_status",
@@ -159,13 +184,19 @@ POPULATION_COLUMNS = (
 )
 
 
+def _says_verdict() -> Column:
+    return F.coalesce(F.col("ds_texto_final_externo").ilike(f"%{codes.SENT_FOR_VERDICT_TEXT}%"), F.lit(False))
+
+
+def _kind_of(column: str, kinds: dict[str, tuple[int, ...]]) -> Column:
+    return F.coalesce(*[F.when(F.col(column).isin(*values), kind) for kind, values in kinds.items()])
+
+
 def verdict_events(events: DataFrame) -> DataFrame:
     """Distinct docket events marking a verdict (with or without merits) or a case sent for verdict."""
     merits = F.col("id_evento").isin(*codes.VERDICT_MERITS)
     no_merits = F.col("id_evento").isin(*codes.VERDICT_NO_MERITS)
-    sent = (F.col("id_evento") == codes.SENT_FOR_VERDICT) & F.coalesce(
-        F.col("ds_texto_final_externo").ilike(f"%{codes.SENT_FOR_VERDICT_TEXT}%"), F.lit(False)
-    )
+    sent = (F.col("id_evento") == codes.SENT_FOR_VERDICT) & _says_verdict()
     kind = F.when(merits, "merito").when(no_merits, "sem_merito").when(sent, "conclusos")
     return (
         events.where(merits | no_merits | sent)
@@ -183,8 +214,8 @@ def follow_up_documents(src: Sources) -> DataFrame:
     ).select("id_processo_expediente", CASE, "dt_criacao_expediente", "ds_tipo_processo_documento")
 
 
-def open_exams(src: Sources, as_of: dt.date) -> DataFrame:
-    """Expert exams still open whose latest party deadline is valid at ``as_of``.
+def open_exams(src: Sources, as_of: dt.date, exams: DataFrame | None = None) -> DataFrame:
+    """Expert exams (all, or ``exams``) still open whose latest party deadline is valid at ``as_of``.
 
     Open status (exact codes), deadline at or after ``as_of`` minus one day,
     deadline document issued by the exam unit, and an expert holding a primary
@@ -195,11 +226,10 @@ def open_exams(src: Sources, as_of: dt.date) -> DataFrame:
         F.col("dt_prazo_legal_parte") >= F.lit(deadline_from).cast("timestamp_ntz")
     ).select(F.col("id_processo_parte_expediente").alias("id_proc_parte_exp_ultimo"), "id_processo_expediente")
     docs = src.issued_documents.where(F.col("ds_origem_expediente") == codes.EXAM_ORIGIN).select("id_processo_expediente")
-    experts = F.broadcast(
-        src.person_documents.where(F.col("in_principal") == "S").select(F.col("id_pessoa").alias("id_pessoa_perito")).distinct()
-    )
+    experts = src.person_documents.where(F.col("in_principal") == "S").select(F.col("id_pessoa").alias("id_pessoa_perito"))
+    exams = src.expert_exams if exams is None else exams
     return (
-        src.expert_exams.where(F.col("cd_status_pericia").isin(*codes.OPEN_EXAM_STATUS))
+        exams.where(F.col("cd_status_pericia").isin(*codes.OPEN_EXAM_STATUS))
         .join(deadlines, "id_proc_parte_exp_ultimo")
         .join(docs, "id_processo_expediente", "left_semi")
         .join(experts, "id_pessoa_perito", "left_semi")
@@ -220,26 +250,23 @@ class HearingRun:
         self.anchor_ids = anchor_ids
 
     # ---- population -------------------------------------------------------
-    def _held(self, types_filter: Column, margin_days: int) -> DataFrame:
+    def _held(self, types_filter: Column, margin_days: int, only: DataFrame | None = None) -> DataFrame:
         h = self.src.hearings.where(
             (F.col("cd_status_audiencia") == codes.HELD)
             & types_filter
             & _start_after_watermark(self.p.watermark)
             & _ended_by(self.p.as_of, margin_days)
         )
-        return enrich_hearings(self.src, h)
+        return enrich_hearings(self.src, h if only is None else h.join(only.select(ID), ID, "left_semi"))
 
     @cached_property
     def eligible_v2(self) -> DataFrame:
         """Held hearings of the evaluated types, enriched, ended by ``as_of - 4``.
 
         With ``anchor_ids`` (e.g. one streaming micro-batch) only those hearings
-        are anchors; the whole history still serves as evidence.
+        are anchors; the whole history of their cases still serves as evidence.
         """
-        e = self._held(F.col("id_tipo_audiencia").isin(*codes.V2_EVALUATED_TYPES), 4)
-        if self.anchor_ids is not None:
-            e = e.join(self.anchor_ids.select(ID), ID, "left_semi")
-        return e
+        return self._held(F.col("id_tipo_audiencia").isin(*codes.V2_EVALUATED_TYPES), 4, self.anchor_ids)
 
     @cached_property
     def eligible_v1(self) -> DataFrame:
@@ -290,63 +317,68 @@ class HearingRun:
         )
 
     # ---- evidence ----------------------------------------------------------
-    def _bookings(self) -> DataFrame:
-        return self.src.hearings.where(F.col("dt_marcacao").isNotNull())
+    def _of_cases(self, rows: DataFrame, case: str = CASE) -> DataFrame:
+        """``rows`` of the anchors' cases if only some hearings are anchors, else all.
 
-    @cached_property
-    def evidence(self) -> DataFrame:
-        """(case, ts, kind) evidence rows of every source, filtered to what the rules read."""
-        ev = self.src.docket_events
-        verdicts = verdict_events(ev)
-        jur = ev.where(F.col("id_evento").isin(*codes.JURISDICTION_EVENTS)).select(
-            F.col("id_processo").alias(CASE), F.col("dt_atualizacao").alias("ts"), F.lit("jur").alias("kind")
-        )
-        ver = verdicts.select(
-            F.col("id_processo").alias(CASE),
-            F.col("dt_atualizacao").alias("ts"),
-            F.when(F.col("id_evento") == codes.SETTLEMENT_DOUBT, "verdict473").otherwise("verdict").alias("kind"),
-        )
-        docs = follow_up_documents(self.src).select(
-            CASE, F.col("dt_criacao_expediente").alias("ts"), F.lit("doc").alias("kind")
-        )
-        if self.p.exam_mode == "booked":
-            exams = self.src.expert_exams.select(CASE, F.col("dt_marcacao").alias("ts"), F.lit("exam").alias("kind"))
-        else:
-            exams = open_exams(self.src, self.p.as_of).select(
-                CASE, F.col("dt_marcacao").alias("ts"), F.lit("exam").alias("kind")
-            )
-        bk = self._bookings()
-        closing = bk.where(F.col("id_tipo_audiencia").isin(*codes.ENCERRAMENTO)).select(
-            CASE, F.col("dt_marcacao").alias("ts"), F.lit("closing_bk").alias("kind")
-        )
-        judg = bk.where(F.col("id_tipo_audiencia").isin(*codes.JUDGMENT_BOOKING_TYPES)).select(
-            CASE, F.col("dt_marcacao").alias("ts"), F.lit("judg_bk").alias("kind")
-        )
-        return jur.unionByName(ver).unionByName(docs).unionByName(exams).unionByName(closing).unionByName(judg)
+        The cases of a few anchors are few, so this cuts the history at its scan, before any shuffle.
+        """
+        if self.anchor_ids is None:
+            return rows
+        return rows.join(self.population.select(F.col(CASE).alias(case)).distinct(), case, "left_semi")
 
-    @cached_property
-    def window_signals(self) -> DataFrame:
-        """Per anchor: jurisdiction, document, exam, closing, judgment (and variants)."""
-        W = TimeWindow("w_lo", "w_hi")
-        B = TimeWindow("b_lo", "b_hi", lo_strict=True)
-        flags = {
-            "jurisdiction": (["jur"], W),
-            "doc": (["doc"], W),
-            "exam": (["exam"], W),
-            "closing": (["closing_bk"], B),
-            "judg_event": (["verdict", "verdict473"], W),
-            "judg_event_no473": (["verdict"], W),
-            "judg_booking": (["judg_bk"], B),
-        }
-        return window_flags(self.anchors, ID, CASE, self.evidence, flags)
+    def _bookings(self) -> DataFrame:
+        return self._of_cases(self.src.hearings.where(F.col("dt_marcacao").isNotNull()))
+
+    def docket_days(self, kinds: Iterable[str]) -> DataFrame:
+        """Docket evidence of these kinds by case and day, from one scan of their event codes."""
+        wanted = {kind: values for kind, values in DOCKET_KINDS.items() if kind in kinds}
+        events = self.src.docket_events.where(F.col("id_evento").isin(*[c for values in wanted.values() for c in values]))
+        if "verdict" in wanted:
+            events = events.where((F.col("id_evento") != codes.SENT_FOR_VERDICT) | _says_verdict())
+        rows = self._of_cases(events, "id_processo").select(
+            F.col("id_processo").alias(CASE), F.col("dt_atualizacao").alias("ts"), _kind_of("id_evento", wanted).alias("kind")
+        )
+        return evidence_by_day(rows, CASE, "ts", "kind")
 
     @cached_property
-    def later_verdict(self) -> DataFrame:
+    def docket(self) -> DataFrame:
+        """All docket evidence by case and day, written once: windows and the last verdict both read it."""
+        return checkpoint_table(self.docket_days(DOCKET_KINDS), "docket-days")
+
+    def _other_evidence(self, kinds: set[str]) -> list[DataFrame]:
+        """(case, ts, kind) rows of documents, exams and bookings, as far as ``kinds`` asks for them."""
+        parts = []
+        if "doc" in kinds:
+            docs = self._of_cases(follow_up_documents(self.src))
+            parts.append(docs.select(CASE, F.col("dt_criacao_expediente").alias("ts"), F.lit("doc").alias("kind")))
+        if "exam" in kinds:
+            exams = self._of_cases(self.src.expert_exams)
+            exams = exams if self.p.exam_mode == "booked" else open_exams(self.src, self.p.as_of, exams)
+            parts.append(exams.select(CASE, F.col("dt_marcacao").alias("ts"), F.lit("exam").alias("kind")))
+        wanted = {kind: types for kind, types in BOOKING_KINDS.items() if kind in kinds}
+        if wanted:
+            booked = self._bookings().where(F.col("id_tipo_audiencia").isin(*[t for types in wanted.values() for t in types]))
+            parts.append(booked.select(CASE, F.col("dt_marcacao").alias("ts"), _kind_of("id_tipo_audiencia", wanted).alias("kind")))
+        return parts
+
+    def window_signals(self, *names: str, docket: DataFrame | None = None) -> DataFrame:
+        """Per anchor the named WINDOW_SIGNALS (default: all), reading only the sources they need.
+
+        ``docket`` is docket evidence by case and day, if it is there already.
+        """
+        flags = {name: WINDOW_SIGNALS[name] for name in names or WINDOW_SIGNALS}
+        kinds = {kind for raised_by, _ in flags.values() for kind in raised_by}
+        days = [evidence_by_day(reduce(DataFrame.unionByName, rows), CASE, "ts", "kind")] if (rows := self._other_evidence(kinds)) else []
+        if kinds & DOCKET_KINDS.keys():
+            days.append(self.docket_days(kinds) if docket is None else docket)
+        return window_flags_by_day(self.anchors, ID, CASE, reduce(DataFrame.unionByName, days), flags)
+
+    def later_verdict(self, docket: DataFrame | None = None) -> DataFrame:
         """Per anchor: a verdict event of the case strictly after the start (no upper bound)."""
-        v = verdict_events(self.src.docket_events)
-        last = v.groupBy(F.col("id_processo").alias(CASE)).agg(
-            F.max("dt_atualizacao").alias("last_any"),
-            F.max(F.when(F.col("id_evento") != codes.SETTLEMENT_DOUBT, F.col("dt_atualizacao"))).alias("last_no473"),
+        v = self.docket_days(("verdict", "verdict473")) if docket is None else docket.where(F.col("kind") != "jur")
+        last = v.groupBy(CASE).agg(
+            F.max("last_ts").alias("last_any"),
+            F.max(F.when(F.col("kind") == "verdict", F.col("last_ts"))).alias("last_no473"),
         )
         a = self.population.select(ID, CASE, "dt_inicio").join(last, CASE, "left")
         return a.select(
@@ -385,12 +417,15 @@ class HearingRun:
     @cached_property
     def signals(self) -> DataFrame:
         """Anchors with every signal the rules read, no signal NULL."""
+        return self._combined(self.window_signals(docket=self.docket)).join(self.later_verdict(self.docket), ID)
+
+    def _combined(self, windows: DataFrame) -> DataFrame:
+        """Anchors with the signals of all windows and what follows from them and the next booking."""
         nb = self.next_booking_rec.select(
             ID, F.col("nxt.id_tipo_audiencia").alias("next_type"), F.col("n_after")
         )
         a = (
-            self.anchors.join(self.window_signals, ID)
-            .join(self.later_verdict, ID)
+            self.anchors.join(windows, ID)
             .join(nb, ID, "left")
         )
         cat = category("id_tipo_audiencia")
@@ -410,7 +445,7 @@ class HearingRun:
     @cached_property
     def fact_flags(self) -> DataFrame:
         """The nine stored flags per anchor."""
-        return self.signals.select(ID, *fact_flag_columns())
+        return self._combined(self.window_signals()).select(ID, *fact_flag_columns())
 
     @cached_property
     def decided(self) -> DataFrame:
@@ -496,17 +531,4 @@ def fact_flag_columns() -> list[Column]:
         F.col("id_tipo_audiencia") == 8,
         F.col("exam"),
     ]
-    return [F.coalesce(e, F.lit(False)).alias(n) for e, n in zip(exprs, _FLAGS)]
-
-
-_FLAGS = (
-    "flg_incompetencia",
-    "flg_inicial_com_subsequente",
-    "flg_mesma_categoria_redesignada",
-    "flg_una_bipartite",
-    "flg_diligencia_na_janela",
-    "flg_encerramento_instrucao_na_janela",
-    "flg_julgamento_na_janela",
-    "flg_tipo8_instrucao_julgamento",
-    "flg_pericias_ativas_na_janela",
-)
+    return [F.coalesce(e, F.lit(False)).alias(n) for e, n in zip(exprs, FLAG_COLUMNS, strict=True)]

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..operators.audit_chain import CHAIN_FIELDS, link_runs
 from .schemas import FACT_SCHEMA, RUN_LOG_SCHEMA
 
 
@@ -213,7 +214,8 @@ class FactTable:
 class RunLog:
     """Append-only audit log of load runs.
 
-    Appending an id again is a no-op, except that a success can follow a failure of the same id.
+    Appending an id again is a no-op, except that a success can follow a failure of the same id. Every
+    record is stored with its link in the hash chain of its rule version.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -221,10 +223,15 @@ class RunLog:
         self.path = path.rstrip("/")
 
     def read(self) -> DataFrame:
+        return self.read_linked().select(*RUN_LOG_SCHEMA.names)
+
+    def read_linked(self) -> DataFrame:
+        """The records with their stored links, as the audit of the chain needs them."""
+        schema = T.StructType([*RUN_LOG_SCHEMA.fields, *CHAIN_FIELDS])
         if not path_exists(self.spark, self.path):
-            return self.spark.createDataFrame([], RUN_LOG_SCHEMA)
+            return self.spark.createDataFrame([], schema)
         self.spark.catalog.refreshByPath(self.path)
-        return self.spark.read.schema(RUN_LOG_SCHEMA).parquet(self.path)
+        return self.spark.read.schema(schema).parquet(self.path)
 
     def has_success(self, run_id: str) -> bool:
         return self.read().where((F.col("id_execucao") == run_id) & (F.col("status") == "SUCESSO")).limit(1).count() > 0
@@ -236,7 +243,7 @@ class RunLog:
             known = self.read().select(F.col("id_execucao").alias("_id"), F.col("status").alias("_status"))
             again = (F.col("id_execucao") == F.col("_id")) & ((F.col("status") != "SUCESSO") | (F.col("_status") == "SUCESSO"))
             new = new.join(known, again, "left_anti")
-        staged = checkpoint_table(new, "runlog-staging")
+        staged = checkpoint_table(link_runs(new, self.read_linked()), "runlog-staging")
         staged.write.mode("append").parquet(self.path)
 
 

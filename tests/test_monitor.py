@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from sessio.operators import monitor as mon
 from sessio.operators import quality as q
 from sessio.operators import reconcile as rc
+from sessio.operators.audit_chain import link_runs, verify_chain
 from sessio.sources.schemas import RUN_LOG_SCHEMA
+from sessio.sources.storage import RunLog
 
 UTC = dt.timezone.utc
 
@@ -87,17 +89,40 @@ def test_retention_keeps_failures_and_unknown_status(spark):
     assert kept == {"r002", "r003", "r004"}
 
 
-def test_audit_chain_finds_altered_and_removed_records(spark):
-    runs = _runs(spark, [_run(i, "2.0", "SUCESSO", i) for i in range(1, 6)])
-    stamped = mon.stamp_chain(runs)
-    assert mon.verify_audit_chain(stamped).where("quebra").count() == 0
-    altered = stamped.withColumn(
-        "qtd_classificadas_efetiva",
-        F.when(F.col("id_execucao") == "r003", F.lit(1)).otherwise(F.col("qtd_classificadas_efetiva")),
-    )
-    assert {r["id_execucao"] for r in mon.verify_audit_chain(altered).where("quebra").collect()} == {"r003", "r004"}
-    removed = stamped.where(F.col("id_execucao") != "r002")
-    assert {r["id_execucao"] for r in mon.verify_audit_chain(removed).where("quebra").collect()} == {"r003"}
+def _breaks(logged):
+    return {r["id_execucao"] for r in verify_chain(logged).where("quebra").collect()}
+
+
+def test_audit_chain_finds_altered_removed_and_inserted_records(spark, tmp_path):
+    log = RunLog(spark, str(tmp_path / "log"))
+    log.append(_runs(spark, [_run(i, "2.0", "SUCESSO", i) for i in range(1, 4)]))
+    log.append(_runs(spark, [_run(4, "2.0", "SUCESSO", 4), _run(6, "1.0", "SUCESSO", 2), _run(7, None, "FALHA", 2)]))
+    log.append(_runs(spark, [_run(5, "2.0", "SUCESSO", 5)]))
+    stored = log.read_linked()
+    assert stored.count() == 7 and _breaks(stored) == set()
+    other = {"int": F.lit(77), "bigint": F.lit(77), "string": F.lit("x"), "timestamp": F.lit("2020-02-02").cast("timestamp"),
+             "timestamp_ntz": F.lit("2020-02-02").cast("timestamp_ntz")}
+    for field in RUN_LOG_SCHEMA:
+        if field.name in ("id_execucao", "versao_regra"):
+            continue
+        value = F.when(F.col("id_execucao") == "r003", other[field.dataType.simpleString()]).otherwise(F.col(field.name))
+        assert _breaks(stored.withColumn(field.name, value)) == {"r003", "r004"}, field.name
+    assert _breaks(stored.where("id_execucao != 'r002'")) == {"r003"}
+    copy = stored.where("id_execucao = 'r002'").withColumn("id_execucao", F.lit("forged"))
+    assert {"forged", "r002", "r003"} <= _breaks(stored.unionByName(copy))
+    # A record altered and hashed again by itself still breaks the link of the next one.
+    forged = link_runs(_runs(spark, [{**_run(1, "2.0", "SUCESSO", 1), "duracao_ms": 5}]))
+    assert _breaks(stored.where("id_execucao != 'r001'").unionByName(forged)) == {"r002"}
+
+
+def test_audit_chain_holds_in_any_session_zone(spark, tmp_path):
+    log = RunLog(spark, str(tmp_path / "log"))
+    log.append(_runs(spark, [_run(i, "2.0", "SUCESSO", i) for i in range(1, 4)]))
+    spark.conf.set("spark.sql.session.timeZone", "America/Porto_Velho")
+    try:
+        assert _breaks(log.read_linked()) == set()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
 def test_constraints_count_every_rule(spark):

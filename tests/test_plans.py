@@ -39,3 +39,18 @@ def test_population_filters_reach_the_scan(spark, data_root):
     assert "EqualTo(cd_status_audiencia,F)" in block
     assert "GreaterThanOrEqual(dt_inicio" in block and "LessThan(dt_fim" in block
     assert "dt_marcacao" not in block.split("ReadSchema")[1].splitlines()[0]
+
+
+def test_signals_read_only_their_own_sources(spark, data_root):
+    run = HearingRun(Sources(spark, str(data_root / "sf0.001")), RunParams())
+    plan = _formatted(run.window_signals("jurisdiction"))
+    assert plan.count("docket_events.parquet") == 1
+    for other in ("issued_documents", "party_deadlines", "expert_exams", "hearings"):
+        assert f"{other}.parquet" not in plan, other
+    assert "docket_events.parquet" not in _formatted(run.window_signals("closing", "exam"))
+
+
+def test_all_rules_share_one_pass_over_the_docket(spark, data_root):
+    run = HearingRun(Sources(spark, str(data_root / "sf0.001")), RunParams())
+    assert _formatted(run.docket_days(("jur", "verdict", "verdict473"))).count("docket_events.parquet") == 1
+    assert "docket_events.parquet" not in _formatted(run.published_v2)
