@@ -139,7 +139,8 @@ def remove_repeats(docs: DataFrame, window: int = 50, first: int = 25) -> DataFr
     found = places.join(_shared(places, "same"), ["key", "check"], "left_semi").groupBy("same").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
     # The same 60 bits of the digest as in the first level.
     named = texts.withColumn("same", F.conv(F.substring("digest", 1, 15), 16, 10).cast("long")).join(found, "same")
-    left = checkpoint_table(docs.drop("doc_id").join(named.select("_id", "_text", "_nth", "spans"), ["_id", "_text"]).dropDuplicates(["_id", "_nth"]), "repeated-passages")
+    # Repeated rows go by the keys of the join, so that whole texts are shuffled only once.
+    left = checkpoint_table(docs.drop("doc_id").join(named.select("_id", "_text", "_nth", "spans"), ["_id", "_text"]).dropDuplicates(["_id", "_text"]), "repeated-passages")
     while 2 * length < window and not left.isEmpty():
         length *= 2
         places = left.mapInArrow(_next_level(length, window), f"_id long, _nth int, {PLACES}")
