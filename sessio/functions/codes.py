@@ -78,6 +78,7 @@ MODALITY_IN_PERSON = "Presencial"
 
 # Statuses.
 HELD = "F"
+SCHEDULED = "M"
 CASE_DISTRIBUTED = "D"
 EFETIVA = "Efetiva"
 ADIADA = "Adiada"

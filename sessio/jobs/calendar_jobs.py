@@ -50,3 +50,9 @@ def third_business_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def third_business_day_wrap(spark: SparkSession, data_dir: str) -> DataFrame:
     """As the third business day, honouring yearly holiday ranges that cross New Year."""
     return _run(spark, data_dir, wrap_new_year=True).deadlines.select(ID, "limite_3du")
+
+
+def calendar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start days in 2024 and 2025 from which a court finds no third business day within sixty days."""
+    src = Sources(spark, data_dir)
+    return cal.calendar_gaps(src.rooms, src.calendar_rules, dt.date(2024, 1, 1), dt.date(2025, 12, 31))

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from ..operators import monitor as mon
 from ..operators import quality as q
 from ..plans.load import LoadTarget, replace_range_reload as _replace_range, run_load
+from ..plans.hearings import ID
+from ..plans.pending import stale_pending as _stale_pending
 from ..sources.schemas import SOURCE_NAMES
 from ..sources.storage import fresh_path, materialize
 from ..sources.tables import Sources
@@ -84,6 +86,29 @@ def integrity_metrics_update(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def metric_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The metrics of all successful runs, written anew; stored rows of unknown runs are set aside."""
+    runs = _runs(spark, data_dir)
+    stored = materialize(mon.metric_history(runs), fresh_path(spark, "historico_metricas"))
+    unknown = stored.join(runs.select("id_execucao"), "id_execucao", "left_anti")
+    materialize(unknown, fresh_path(spark, "quarentena_metricas"))
+    return stored.join(runs.select("id_execucao"), "id_execucao", "left_semi")
+
+
+def kpi_scorecard(spark: SparkSession, data_dir: str, version: str = "2.0") -> DataFrame:
+    """Rate, regression, duration, audit gap and data-loss events of a version, each with its band."""
+    run = _run(spark, data_dir)
+    both = run.deadlines.join(run.eligible_v1.select(ID), ID, "left_semi")
+    audit = both.agg(F.count_if(~F.coalesce(run.closed, F.lit(False))).alias("missing"), F.count("*").alias("total"))
+    before = F.col("dt_execucao") < F.lit(AS_OF_INSTANT).cast("timestamp")
+    return mon.scorecard(_runs(spark, data_dir).where((F.col("versao_regra") == version) & before), audit)
+
+
+def stale_pending(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hearings that stay pending for over sixty days of load runs, with their court."""
+    return _stale_pending(Sources(spark, data_dir))
+
+
 def apply_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop successful runs older than six months, keep the rest, and write the trimmed log."""
     kept = mon.retention_keep(_runs(spark, data_dir), AS_OF, 6)
@@ -128,7 +153,7 @@ def typed_source_load(spark: SparkSession, data_dir: str) -> DataFrame:
     root = fresh_path(spark, "quarentena_fontes")
     out = None
     for name in SOURCE_NAMES:
-        if name == "run_log":  # written by the loads themselves
+        if name in ("run_log", "calendar_rules"):  # written by the loads; the holiday rules again, with a key
             continue
         df = q.normalize_flags(s.table(name), name)
         rejects = materialize(q.typed_load_rejects(df, name), f"{root}/{name}")

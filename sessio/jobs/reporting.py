@@ -11,6 +11,7 @@ from ..functions import codes
 from ..functions.expressions import pct_half_up
 from ..operators import reconcile as rc
 from ..operators.rules import flags01, rule_outcomes
+from ..plans import revisions
 from ..plans.catalog import catalog_seed
 from ..plans.hearings import ID, HearingRun, RunParams
 from ..plans.load import fact_rows, high_watermark as _high_watermark
@@ -97,6 +98,31 @@ def effective_rate_by_court_month(spark: SparkSession, data_dir: str) -> DataFra
     return g.select("id_orgao_julgador", "mes", "qtd", "qtd_efetiva", pct_half_up(F.col("qtd_efetiva"), F.col("qtd")).alias("pct_efetiva"))
 
 
+def hearing_outcome_by_judge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hearings decided by each rule per judge and month, beside the judge's rate and courts in that month."""
+    run = _run(spark, data_dir)
+    judges = run.src.hearings.select(ID, "id_pessoa_realizador")
+    p = run.published_v2.join(judges, ID).withColumn("mes", F.date_format("dt_audiencia", "yyyy-MM"))
+    g = p.groupBy("id_pessoa_realizador", "mes", "regra").agg(
+        F.count("*").alias("qtd_regra"), F.count_if(F.col("status") == codes.EFETIVA).alias("_effective"),
+        F.collect_set("id_orgao_julgador").alias("_courts"),
+    )
+    # A judge's month has at most one row for each rule.
+    month = Window.partitionBy("id_pessoa_realizador", "mes")
+    g = g.withColumns({"qtd": F.sum("qtd_regra").over(month), "qtd_efetiva": F.sum("_effective").over(month)})
+    courts = F.array_sort(F.array_distinct(F.flatten(F.collect_list("_courts").over(month))))
+    return g.select(
+        "id_pessoa_realizador", "mes", "regra", "qtd_regra", "qtd", "qtd_efetiva",
+        pct_half_up(F.col("qtd_efetiva"), F.col("qtd")).alias("pct_efetiva"), courts.alias("orgaos"),
+    )
+
+
+def hearing_panel_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hearings panel's table, written anew: labelled hearings and those still to be held."""
+    run = _run(spark, data_dir)
+    return materialize(run.published_v2.drop("regra", "limite_3du").unionByName(run.scheduled), fresh_path(spark, "painel_audiencias"))
+
+
 def seed_type_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seed (or reseed) the 37-row hearing type catalog and return it."""
     from ..plans.catalog import upsert_catalog
@@ -170,6 +196,21 @@ def changes_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return rc.changes_by_category(_changes(spark, data_dir))
 
 
+def change_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All hearings that v1 and v2 label differently, with later bookings and follow-up documents."""
+    return revisions.change_evidence(_run(spark, data_dir))
+
+
+def rule_variant_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each open rule question would change if it were decided the other way, per category."""
+    return revisions.rule_variant_impact(_run(spark, data_dir))
+
+
+def label_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published labels that later evidence has overturned since the hearing's window closed."""
+    return revisions.label_revisions(_run(spark, data_dir))
+
+
 def detect_silent_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hearings whose signal fingerprint changed between two runs of the same version."""
     src = Sources(spark, data_dir)

@@ -281,3 +281,28 @@ def nth_business_day(
         F.col("dia").alias("d"),
         F.when(limit <= F.date_add("dia", horizon), limit).alias("limite"),
     )
+
+
+def calendar_gaps(
+    rooms: DataFrame, rules: DataFrame, first: dt.date, last: dt.date, n: int = 3, horizon: int = 60, state: int = codes.DEFAULT_STATE
+) -> DataFrame:
+    """Stretches of start days from which a court finds fewer than ``n`` business days within ``horizon`` days.
+
+    A court is an (id_orgao_julgador, id_municipio) of ``rooms``. Result: the court, inicio and fim of each
+    unbroken stretch in [first, last], qtd_dias, and menor_qtd_dias_uteis, the fewest business days found.
+    """
+    until = last + dt.timedelta(days=horizon)
+    courts = rooms.select("id_orgao_julgador", F.col("id_municipio").alias("court_municipio")).distinct()
+    spine = courts.withColumn("dia", F.explode(F.sequence(F.lit(first), F.lit(until))))
+    open_days = business_days(spine, rules, first, until, state)
+    days = spine.withColumn("open", F.lit(0)).unionByName(open_days.withColumn("open", F.lit(1)))
+    days = days.groupBy("id_orgao_julgador", "court_municipio", "dia").agg(F.max("open").alias("open"))
+    by_day = Window.partitionBy("id_orgao_julgador", "court_municipio").orderBy("dia")
+    found = days.withColumn("found", F.coalesce(F.sum("open").over(by_day.rowsBetween(1, horizon)), F.lit(0)))
+    gaps = found.where((F.col("found") < n) & (F.col("dia") <= F.lit(last)))
+    # Days that follow each other keep the same distance to their number.
+    gaps = gaps.withColumn("stretch", F.date_sub("dia", F.row_number().over(by_day)))
+    return gaps.groupBy("id_orgao_julgador", F.col("court_municipio").alias("id_municipio"), "stretch").agg(
+        F.min("dia").alias("inicio"), F.max("dia").alias("fim"), F.count("*").cast("int").alias("qtd_dias"),
+        F.min("found").cast("int").alias("menor_qtd_dias_uteis"),
+    ).drop("stretch")

@@ -56,11 +56,12 @@ def _last_two_successes(runs: DataFrame) -> DataFrame:
     w = Window.partitionBy("versao_regra").orderBy(*[F.col(c).desc() for c in ORDER])
     s = successes(runs).select("versao_regra", "id_execucao", "dt_execucao", 
         F.col("qtd_classificadas_efetiva").cast("decimal(10,0)").alias("e"), F.col("qtd_audiencias_processadas").cast("decimal(10,0)").alias("p"),
+        F.col("duracao_ms").alias("ms"),
     )
     s = s.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= 2)
     cur = s.where("rn = 1").select(
         "versao_regra", F.col("id_execucao").alias("id_atual"), F.col("dt_execucao").alias("dt_atual"),
-        F.col("e").alias("e_atual"), F.col("p").alias("p_atual"),
+        F.col("e").alias("e_atual"), F.col("p").alias("p_atual"), F.col("ms").alias("ms_atual"),
     )
     prev = s.where("rn = 2").select(
         "versao_regra", F.col("id_execucao").alias("id_anterior"), F.col("dt_execucao").alias("dt_anterior"),
@@ -153,6 +154,68 @@ def kpi_bands(runs: DataFrame) -> DataFrame:
     )
 
 
+#: What to do about each stored metric when it raises an alert.
+ADVICE = {
+    "pct_efetiva": "Conferir sinais e regras da execução: taxa fora da faixa esperada",
+    "regressao": "Comparar com a execução anterior e investigar as audiências que mudaram",
+    "duracao_min": "Verificar volume e recursos da carga",
+    "salto_watermark": "Reprocessar o intervalo saltado: audiências podem ter ficado de fora",
+}
+
+
+def metric_history(runs: DataFrame) -> DataFrame:
+    """Four metrics of every successful run, each with its alert, threshold and advice.
+
+    pct_efetiva should lie in 80 to 98, regressao (change from the version's previous success) not below -5,
+    duracao_min not above 60 and salto_watermark (days between input and output watermark) not above 45.
+    """
+    e, p = (F.col(c).cast("decimal(10,0)") for c in ("qtd_classificadas_efetiva", "qtd_audiencias_processadas"))
+    s = successes(runs).withColumns({"e_atual": e, "p_atual": p})
+    s = s.withColumns({f"{c}_anterior": F.lag(f"{c}_atual").over(_by_version_order()) for c in "ep"})
+    now_e, now_p = F.col("e_atual"), F.col("p_atual")
+    span = F.timestamp_diff("MICROSECOND", F.col("watermark_entrada_dt_audiencia"), F.col("watermark_saida_dt_audiencia"))
+    drift = pct_half_up(*_drift_parts(), 2, 12)
+    too_high = F.coalesce((now_p != 0) & (100 * now_e > 98 * now_p), F.lit(False))
+    metrics = {
+        "pct_efetiva": (pct_half_up(now_e, now_p, 2, 12), too_high | ((now_p != 0) & (100 * now_e < 80 * now_p)), F.when(too_high, 98).otherwise(80)),
+        "regressao": (drift, drift < -5, F.lit(-5)),
+        "duracao_min": (pct_half_up(F.col("duracao_ms"), F.lit(6_000_000), 2, 12), F.col("duracao_ms") > 3_600_000, F.lit(60)),
+        "salto_watermark": (pct_half_up(span, F.lit(8_640_000_000_000), 2, 12), span > 45 * 86_400_000_000, F.lit(45)),
+    }
+    rows = F.array(*[
+        F.struct(
+            F.lit(name).alias("tipo_metrica"), value.cast("decimal(12,2)").alias("valor"), F.coalesce(alert, F.lit(False)).alias("alerta"),
+            limit.cast("decimal(5,2)").alias("limiar_alerta"), F.when(alert, ADVICE[name]).alias("recomendacao"),
+        )
+        for name, (value, alert, limit) in metrics.items()
+    ])
+    return s.select("id_execucao", F.explode(rows).alias("m")).select("id_execucao", "m.*")
+
+
+def scorecard(runs: DataFrame, audit: DataFrame) -> DataFrame:
+    """Five indicators of one version's ``runs`` with their bands: indicador, valor, faixa.
+
+    ``audit`` is one row with ``missing`` and ``total``: hearings of both rule versions that the newer one
+    left out, and all of them. Every indicator has a row, with a null value where there is none.
+    """
+    last = _last_two_successes(runs).agg(*[F.max(c).alias(c) for c in ("e_atual", "p_atual", "ms_atual", "e_anterior", "p_anterior")])
+    rate, earlier = ratio_pct(F.col("e_atual"), F.col("p_atual")), ratio_pct(F.col("e_anterior"), F.col("p_anterior"))
+    found = last.select(rate.alias("pct_efetiva"), (earlier - rate).alias("regressao"), (F.col("ms_atual") / 60000.0).alias("duracao_min"))
+    found = found.unpivot([], found.columns, "indicador", "valor")
+    for name, value in {
+        "auditoria": audit.select(ratio_pct(F.col("missing"), F.col("total"))),
+        "perda_dados": watermark_gaps(runs).agg(F.count_if("alerta").cast("double")),
+    }.items():
+        found = found.unionByName(value.toDF("valor").withColumn("indicador", F.lit(name)))
+    v = F.col("valor")
+    bands = {
+        "pct_efetiva": ((v < 80) | (v > 98), (v < 83) | (v > 97)), "regressao": (v > 5, v > 2), "duracao_min": (v > 60, v > 50),
+        "auditoria": (v > 1, v > 0.5), "perda_dados": (v >= 2, v >= 1),
+    }
+    band = F.coalesce(*[F.when(F.col("indicador") == name, _band(v, red, amber)) for name, (red, amber) in bands.items()])
+    return found.withColumn("faixa", band)
+
+
 def run_alerts(runs: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Failed runs, runs over an hour, third failure in a row, and no run in the last day."""
     cutoff = F.lit(as_of).cast("timestamp")

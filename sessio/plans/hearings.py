@@ -64,7 +64,8 @@ class RunParams:
     ``exam_mode``: 'open' counts only exams still open with a valid deadline
     (status read as it is now); 'booked' counts any exam booked in the window.
     ``count_473``: whether settlement code 473 counts as verdict evidence in
-    the extra UNA rule of the alternative rule set.
+    the extra UNA rule of the alternative rule set. ``calendar``: source table
+    of the holiday rules.
     """
 
     watermark: dt.date | dt.datetime = dt.date(2000, 1, 1)
@@ -76,6 +77,7 @@ class RunParams:
     exam_mode: str = "open"
     una_verdict_rule: bool = False
     count_473: bool = True
+    calendar: str = "holiday_rules"
     rules: tuple[Rule, ...] = field(default_factory=v2_rules)
 
     def with_(self, **kw) -> RunParams:
@@ -214,17 +216,20 @@ def follow_up_documents(src: Sources) -> DataFrame:
     ).select("id_processo_expediente", CASE, "dt_criacao_expediente", "ds_tipo_processo_documento")
 
 
-def open_exams(src: Sources, as_of: dt.date, exams: DataFrame | None = None) -> DataFrame:
-    """Expert exams (all, or ``exams``) still open whose latest party deadline is valid at ``as_of``.
+def open_exams(src: Sources, as_of: dt.date | None, exams: DataFrame | None = None) -> DataFrame:
+    """Expert exams (all, or ``exams``) still open whose latest party deadline is valid at ``as_of`` (None: any).
 
     Open status (exact codes), deadline at or after ``as_of`` minus one day,
     deadline document issued by the exam unit, and an expert holding a primary
     identity document. Status and deadline are read as they are now.
     """
-    deadline_from = dt.datetime.combine(as_of - dt.timedelta(days=1), dt.time())
-    deadlines = src.party_deadlines.where(
-        F.col("dt_prazo_legal_parte") >= F.lit(deadline_from).cast("timestamp_ntz")
-    ).select(F.col("id_processo_parte_expediente").alias("id_proc_parte_exp_ultimo"), "id_processo_expediente")
+    deadlines = src.party_deadlines
+    if as_of:
+        deadline_from = dt.datetime.combine(as_of - dt.timedelta(days=1), dt.time())
+        deadlines = deadlines.where(F.col("dt_prazo_legal_parte") >= F.lit(deadline_from).cast("timestamp_ntz"))
+    deadlines = deadlines.select(
+        F.col("id_processo_parte_expediente").alias("id_proc_parte_exp_ultimo"), "id_processo_expediente", "dt_prazo_legal_parte"
+    )
     docs = src.issued_documents.where(F.col("ds_origem_expediente") == codes.EXAM_ORIGIN).select("id_processo_expediente")
     experts = src.person_documents.where(F.col("in_principal") == "S").select(F.col("id_pessoa").alias("id_pessoa_perito"))
     exams = src.expert_exams if exams is None else exams
@@ -233,7 +238,7 @@ def open_exams(src: Sources, as_of: dt.date, exams: DataFrame | None = None) ->
         .join(deadlines, "id_proc_parte_exp_ultimo")
         .join(docs, "id_processo_expediente", "left_semi")
         .join(experts, "id_pessoa_perito", "left_semi")
-        .select(CASE, "dt_marcacao")
+        .select(CASE, "dt_marcacao", "dt_prazo_legal_parte")
     )
 
 
@@ -283,13 +288,19 @@ class HearingRun:
         """
         return checkpoint_table(self.eligible_v2.select(*POPULATION_COLUMNS), "population-v2")
 
+    def variant(self, **params) -> HearingRun:
+        """A run with other rule parameters over the same saved population and windows."""
+        other = HearingRun(self.src, self.p.with_(**params), self.anchor_ids)
+        other.population, other.anchors = self.population, self.anchors
+        return other
+
     # ---- deadline ----------------------------------------------------------
     @cached_property
     def deadlines(self) -> DataFrame:
         """(id, id_orgao_julgador, limite_3du) for every v2 anchor."""
         a = self.population.select(ID, "id_orgao_julgador", "id_municipio", F.to_date("dt_inicio").alias("d"))
         lim = nth_business_day(
-            a, self.src.holiday_rules,
+            a, self.src.table(self.p.calendar),
             n=self.p.n_business, horizon=self.p.horizon, state=self.p.state, wrap_new_year=self.p.wrap_new_year,
         )
         lim = lim.select(
@@ -476,6 +487,19 @@ class HearingRun:
             "regra", "limite_3du",
         )
 
+    @cached_property
+    def scheduled(self) -> DataFrame:
+        """Hearings marked for the run date or later, in the form of the published result."""
+        today = F.lit(dt.datetime.combine(self.p.as_of, dt.time())).cast("timestamp_ntz")
+        booked = self.src.hearings.where((F.col("cd_status_audiencia") == codes.SCHEDULED) & (F.col("dt_inicio") >= today))
+        label, modality = split_modality_cols("ds_tipo_audiencia")
+        return enrich_hearings(self.src, booked).select(
+            ID, "nr_processo", "id_processo", "id_orgao_julgador", F.col("dt_inicio").alias("dt_audiencia"),
+            label.alias("tipo_audiencia"), modality.alias("modalidade"), "ds_classe_judicial", "magistrado",
+            F.lit(codes.PROGRAMADA).alias("status"), "fase", F.lit(None).cast("date").alias("dt_ult_mov"),
+            F.lit(self.p.as_of.isoformat()).alias("dta_ref"),
+        )
+
     @cached_property
     def held_back(self) -> DataFrame:
         """Anchors not labelled yet: deadline beyond the horizon or window still open."""

@@ -139,6 +139,18 @@ TABLES: dict[str, TableSpec] = {
         fixed_size=True,
         flags=("in_ativo", "in_suspende_prazo", "in_suspende_audiencia"),
     ),
+    "calendar_rules": TableSpec(
+        "calendar_rules",
+        _schema(
+            ("id_regra", L), ("dt_dia", I), ("dt_mes", I), ("dt_ano", I), ("dt_dia_final", I), ("dt_mes_final", I),
+            ("dt_ano_final", I), ("id_orgao_julgador", L), ("id_estado", L), ("id_municipio", L),
+            ("in_ativo", S), ("in_suspende_prazo", S), ("in_suspende_audiencia", S), ("ds_evento", S),
+        ),
+        key="id_regra",
+        filled=("ds_evento", "dt_dia", "dt_mes", "id_regra", "in_suspende_prazo"),
+        fixed_size=True,
+        flags=("in_ativo", "in_suspende_prazo", "in_suspende_audiencia"),
+    ),
     "run_log": TableSpec(
         "run_log",
         _schema(

@@ -191,6 +191,19 @@ class FactTable:
         untouched_rows = cur_t.join(keys, list(FACT_KEYS), "left_anti")
         self._publish(untouched_rows.unionByName(merged.select(*untouched_rows.columns)), touched)
 
+    def prune(self, current: str) -> None:
+        """Drop rows of other rule versions that were computed once and whose hearing has a ``current`` row.
+
+        Every hearing keeps a row. Only partitions that lose rows are written again.
+        """
+        rows = self.read()
+        newer = rows.where(F.col("versao_regra") == current).select(FACT_KEYS[0])
+        once = (F.col("versao_regra") != current) & (F.col("nro_reprocessamento") == 1)
+        gone = checkpoint_table(rows.where(once).join(newer, FACT_KEYS[0], "left_semi").select(*FACT_KEYS, "mes"), "superseded-rows")
+        touched = [r[0] for r in gone.select(partition_name()).distinct().collect()]
+        if touched:
+            self._publish(rows.where(partition_name().isin(touched)).join(gone, list(FACT_KEYS), "left_anti"), touched)
+
     def replace_range(self, version: str, first: dt.date | None, last: dt.date | None, recomputed: DataFrame, run_id: str, now: dt.datetime) -> None:
         """Delete the version's rows whose hearing starts in [first, last] and insert ``recomputed``
         (restricted to that range) with count 1. A missing bound is open. Other rows are kept as they are."""

@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .schemas import TABLES, TableSpec
+from .schemas import TABLES
 
 
 def read_source(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -21,11 +21,6 @@ def read_source(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(spec.schema).parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
-def dimension(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """Broadcast hint for tables whose size is fixed, never for growing ones."""
-    return F.broadcast(df) if spec.fixed_size else df
-
-
 class Sources:
     """Lazy, typed DataFrames for every source table under ``base_dir``.
 
@@ -40,10 +35,6 @@ class Sources:
     def table(self, name: str) -> DataFrame:
         return read_source(self.spark, self.base_dir, name)
 
-    def dim(self, name: str) -> DataFrame:
-        """A fixed-size table with a broadcast hint."""
-        return dimension(self.table(name), TABLES[name])
-
     @cached_property
     def hearings(self) -> DataFrame:
         return self.table("hearings")
@@ -88,6 +79,11 @@ class Sources:
     def holiday_rules(self) -> DataFrame:
         return self.table("holiday_rules")
 
+    @cached_property
+    def calendar_rules(self) -> DataFrame:
+        """Holiday rules with a key, prolonged closures of courts and municipalities included."""
+        return self.table("calendar_rules")
+
     @cached_property
     def run_log(self) -> DataFrame:
         return self.table("run_log")
