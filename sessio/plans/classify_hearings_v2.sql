@@ -1,6 +1,6 @@
 -- Published v2 hearing outcomes (watermark 2000-01-01, as_of 2026-01-10), stated
--- directly: one row per hearing, the calendar by brute force and every signal as a
--- correlated EXISTS. Used as an independent check of the Spark plan (DuckDB dialect).
+-- directly: one row per hearing, the business days of each court numbered and every signal
+-- as a correlated EXISTS. Used as an independent check of the Spark plan (DuckDB dialect).
 WITH elig AS (
     SELECT h.id_processo_audiencia, h.id_processo_trf, h.id_tipo_audiencia, h.dt_inicio, h.dt_fim,
            CAST(h.dt_inicio AS DATE) AS d, r.id_orgao_julgador, r.id_municipio AS muni,
@@ -23,28 +23,42 @@ rules AS (
     SELECT * FROM holiday_rules
     WHERE in_ativo IN ('S', 'true') AND (in_suspende_prazo IN ('S', 'true') OR in_suspende_audiencia = 'S')
 ),
-cand AS (
-    SELECT e.id_processo_audiencia, e.id_orgao_julgador, e.muni, CAST(e.d + CAST(g AS INTEGER) AS DATE) AS dia
-    FROM elig e, generate_series(1, 60) AS gs(g)
+closures AS (
+    -- first and last day of each rule, once for every year if it has no year of its own
+    SELECT id_orgao_julgador, id_estado, id_municipio,
+           CAST(try_strptime(printf('%04d-%02d-%02d', y, dt_mes, dt_dia), '%Y-%m-%d') AS DATE) AS first_day,
+           CAST(try_strptime(printf('%04d-%02d-%02d', CASE WHEN dt_ano IS NULL THEN y ELSE coalesce(dt_ano_final, y) END,
+                coalesce(dt_mes_final, dt_mes), coalesce(dt_dia_final, dt_dia)), '%Y-%m-%d') AS DATE) AS last_day
+    FROM (SELECT *, unnest(CASE WHEN dt_ano IS NULL THEN range(2000, 2027) ELSE [CAST(dt_ano AS BIGINT)] END) AS y FROM rules)
 ),
-business AS (
-    SELECT x.* FROM cand x
-    WHERE dayofweek(x.dia) NOT IN (0, 6)
+calendar_days AS (
+    SELECT CAST(unnest(generate_series((SELECT min(d) FROM elig), (SELECT max(d) + 60 FROM elig), INTERVAL 1 DAY)) AS DATE) AS dia
+),
+closed AS (
+    SELECT DISTINCT dia, id_orgao_julgador AS org, id_municipio AS muni
+    FROM closures JOIN calendar_days ON dia BETWEEN first_day AND last_day
+    WHERE id_estado IS NULL OR id_estado = 26
+),
+open_days AS (
+    -- business days of each court, numbered
+    SELECT s.org, s.muni, c.dia, row_number() OVER (PARTITION BY s.org, s.muni ORDER BY c.dia) AS nr
+    FROM (SELECT DISTINCT id_orgao_julgador AS org, muni FROM elig) s CROSS JOIN calendar_days c
+    WHERE isodow(c.dia) < 6
       AND NOT EXISTS (
-        SELECT 1 FROM rules r
-        WHERE (r.id_orgao_julgador IS NULL OR r.id_orgao_julgador = x.id_orgao_julgador)
-          AND (r.id_estado IS NULL OR r.id_estado = 26)
-          AND (r.id_municipio IS NULL OR r.id_municipio = x.muni)
-          AND x.dia >= CAST(try_strptime(printf('%04d-%02d-%02d', coalesce(r.dt_ano, year(x.dia)), r.dt_mes, r.dt_dia), '%Y-%m-%d') AS DATE)
-          AND x.dia <= CAST(try_strptime(printf('%04d-%02d-%02d',
-                CASE WHEN r.dt_ano IS NULL THEN year(x.dia) ELSE coalesce(r.dt_ano_final, r.dt_ano) END,
-                coalesce(r.dt_mes_final, r.dt_mes), coalesce(r.dt_dia_final, r.dt_dia)), '%Y-%m-%d') AS DATE)
+        SELECT 1 FROM closed x
+        WHERE x.dia = c.dia AND coalesce(x.org = s.org, x.org IS NULL) AND coalesce(x.muni = s.muni, x.muni IS NULL)
       )
 ),
 lim AS (
-    SELECT id_processo_audiencia, dia AS limite_3du
-    FROM (SELECT *, row_number() OVER (PARTITION BY id_processo_audiencia ORDER BY dia) AS rn FROM business)
-    WHERE rn = 3
+    -- the deadline's number is three more than that of the last business day up to the hearing
+    SELECT e.id_processo_audiencia, o.dia AS limite_3du
+    FROM (
+        SELECT e.id_processo_audiencia, e.id_orgao_julgador, e.muni, e.d, count(p.dia) AS passed
+        FROM elig e LEFT JOIN open_days p ON p.org = e.id_orgao_julgador AND p.muni IS NOT DISTINCT FROM e.muni AND p.dia <= e.d
+        GROUP BY ALL
+    ) e
+    JOIN open_days o ON o.org = e.id_orgao_julgador AND o.muni IS NOT DISTINCT FROM e.muni AND o.nr = e.passed + 3
+    WHERE o.dia <= e.d + 60
 ),
 a AS (
     SELECT e.*, l.limite_3du,

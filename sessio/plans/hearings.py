@@ -25,7 +25,7 @@ import datetime as dt
 from collections.abc import Iterable
 from dataclasses import dataclass, field, replace
 from functools import cached_property, reduce
-from pathlib import Path
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,7 +52,7 @@ CASE = "id_processo_trf"
 
 # The published v2 result stated directly in SQL (DuckDB dialect, default
 # parameters), kept beside this module as an independent check of the plan.
-CLASSIFY_HEARINGS_V2_SQL = Path(__file__).with_name("classify_hearings_v2.sql").read_text(encoding="utf-8")
+CLASSIFY_HEARINGS_V2_SQL = files(__package__).joinpath("classify_hearings_v2.sql").read_text(encoding="utf-8")
 
 
 @dataclass(frozen=True)
