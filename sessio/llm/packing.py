@@ -10,12 +10,14 @@ from __future__ import annotations
 
 import base64
 import bisect
+import json
 import math
 import os
 import re
 import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,9 @@ from pyspark.sql import functions as F
 from ..sources.storage import checkpoint_table
 from .words import find_words, slices
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 #: How byte-level BPE splits a text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: White space beyond ASCII; a text that has it is encoded as a whole.
@@ -37,7 +42,7 @@ PIECE = "piece int, start long, length long, ids_crc32 long"
 
 @lru_cache(1)
 def encoder(path: str) -> Callable[[str], list[int]]:
-    """Encoder for a file of byte-level BPE ranks; strings of special tokens are ordinary text."""
+    """Encoder for a file of byte-level BPE ranks; strings of added tokens are ordinary text."""
     import tiktoken
 
     with open(path, "rb") as lines:
@@ -45,12 +50,32 @@ def encoder(path: str) -> Callable[[str], list[int]]:
     return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
 
-def encode_texts(texts: pa.Array, encode: Callable[[str], list[int]]) -> Iterator[np.ndarray]:
+def definition(path: str) -> str:
+    """The tokenizer's JSON file, beside its file of ranks."""
+    return f"{os.path.splitext(path)[0]}.json"
+
+
+@lru_cache(1)
+def added_tokens(path: str) -> list[bytes]:
+    """Strings that are one token each without being in the file of ranks, such as an end-of-text mark."""
+    with open(definition(path), "rb") as file:
+        return [token["content"].encode() for token in json.load(file)["added_tokens"]]
+
+
+@lru_cache(1)
+def full_tokenizer(path: str) -> Tokenizer:
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(definition(path))
+
+
+def encode_texts(texts: pa.Array, ranks: str) -> Iterator[np.ndarray]:
     """Token ids of each text.
 
     A word with the white space before it has the same tokens wherever it stands, so each distinct one
-    is encoded once.
+    is encoded once. A text that contains an added token is left to the full tokenizer.
     """
+    encode = encoder(ranks)
     words = find_words(texts)
     data, bounds, row = words.data, words.bounds, words.row
     first = np.concatenate([[0], np.cumsum(words.count)])
@@ -62,6 +87,7 @@ def encode_texts(texts: pa.Array, encode: Callable[[str], list[int]]) -> Iterato
     plain = np.flatnonzero(kind < 3)
     _, one, which = np.unique(words.hash[plain] ^ (kind[plain] << np.uint64(62)), return_index=True, return_inverse=True)
     whole = data.tobytes()
+    added = [token for token in added_tokens(ranks) if token in whole]
     known = [encode(whole[begin[i] : words.end[i]].decode()) for i in plain[one]]
     others = np.flatnonzero(kind == 3)
     known += [encode(whole[begin[i] : words.end[i]].decode()) for i in others]
@@ -73,6 +99,9 @@ def encode_texts(texts: pa.Array, encode: Callable[[str], list[int]]) -> Iterato
     for k in range(len(texts)):
         text = whole[bounds[k] : bounds[k + 1]]
         mine = entry[first[k] : first[k + 1]]
+        if any(token in text for token in added):
+            yield np.array(full_tokenizer(ranks).encode(text.decode(), add_special_tokens=False).ids, np.uint32)
+            continue
         if not text.isascii() and OTHER_SPACE.search(text.decode()):
             yield np.array(encode(text.decode()), np.uint32)
             continue
@@ -85,18 +114,17 @@ def encode_texts(texts: pa.Array, encode: Callable[[str], list[int]]) -> Iterato
 def cut_documents(docs: DataFrame, ranks: str, capacity: int = 2048, keep_ids: bool = False) -> DataFrame:
     """Token pieces of every document: its ids and one end mark, cut where they exceed ``capacity``.
 
-    All pieces of a document but the first are full. ``ranks`` is the file of BPE ranks, which every
-    executor can open. Result: doc_id, piece, start (ids of the document before it), length, ids_crc32
+    All pieces of a document but the first are full. ``ranks`` is the file of BPE ranks, beside the
+    tokenizer's JSON file of the same name; every executor can open both. Result: doc_id, piece, start (ids of the document before it), length, ids_crc32
     (of its ids as little-endian 32-bit numbers) and with ``keep_ids`` also ids. An empty or null text
     is an end mark alone; repeated rows are cut each for itself.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(ranks)
         for batch in batches:
             for part in slices(batch, most=16 << 20):
                 rows = []
-                for doc_id, ids in zip(part.column("doc_id").to_pylist(), encode_texts(part.column("text"), encode), strict=True):
+                for doc_id, ids in zip(part.column("doc_id").to_pylist(), encode_texts(part.column("text"), ranks), strict=True):
                     ids = np.append(ids, END_OF_DOCUMENT).astype("<u4")
                     start = 0
                     for piece in range(math.ceil(len(ids) / capacity)):
