@@ -1,8 +1,8 @@
 """Near-duplicate documents by MinHash signatures and a multi-index Hamming join.
 
-A signature has 32 short values. Cut into eight chunks of four, two signatures that differ in at most 15
-values have a chunk with at most one difference, so they share one of the chunk's four keys that leave
-one value out. Texts meet by these keys; what a key gathers is compared by signature inside one task, and
+A signature has 32 short values. Cut into ten chunks of three or four, two signatures that differ in at most
+19 values have a chunk with at most one difference, so they share one of the chunk's keys that leave one
+value out. Texts meet by these keys; what a key gathers is compared by signature inside one task, and
 what that links is confirmed on the full sets of shingles. Neither step writes out pairs: each task
 returns one link per text to its group. Equal sets are one text throughout.
 """
@@ -22,8 +22,8 @@ from .groups import Union, connected, in_block_pairs, runs
 from .words import find_words, mix, slices, windows
 
 SHINGLE = 5
-#: Values of a signature, bits of each, and values in a chunk.
-VALUES, CHUNK = 32, 4
+#: Values of a signature, and chunks that they are cut into.
+VALUES, CHUNKS = 32, 10
 #: Signatures that meet and differ in more values than this are not compared further. At the similarity
 #: asked for, 8 of 32 values differ on average, and more than 18 in about one pair of 50,000.
 MOST_DIFFERENT = 18
@@ -63,12 +63,13 @@ def signatures(keys: np.ndarray, count: np.ndarray) -> np.ndarray:
 
 def chunk_keys(signature: np.ndarray) -> np.ndarray:
     """For every signature, each chunk with each of its values left out, as one number."""
-    parts = signature.reshape(len(signature), -1, CHUNK).astype(np.uint64)
-    keys = []
-    for chunk in range(parts.shape[1]):
-        for out in range(CHUNK):
-            a, b, c = (parts[:, chunk, k] for k in range(CHUNK) if k != out)
-            keys.append(mix((a << np.uint64(32) | b << np.uint64(16) | c) + (np.uint64(chunk * CHUNK + out) << np.uint64(48))))
+    values, keys = signature.astype(np.uint64), []
+    for chunk in np.array_split(np.arange(VALUES), CHUNKS):
+        for out in chunk:
+            key = np.full(len(values), out, np.uint64)
+            for k in chunk[chunk != out]:
+                key = key << np.uint64(16) | values[:, k]
+            keys.append(mix(key + (np.uint64(len(chunk)) << np.uint64(56))))
     return np.stack(keys, axis=1).astype(np.int64)
 
 

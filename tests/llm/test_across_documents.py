@@ -76,6 +76,17 @@ def test_near_copies_match_all_pairs(spark, documents, monkeypatch):
     assert near.find_near_copies(frame(spark, [])).count() == 0
 
 
+def test_signatures_that_are_near_share_a_key():
+    chance = np.random.default_rng(2)
+    one = chance.integers(0, 1 << 16, near.VALUES).astype("<u2")
+    spread = [*np.flatnonzero(np.arange(near.VALUES) % 4 < 2), 2, 6]  # two or three of every four
+    for places in [spread, *(chance.permutation(near.VALUES)[: near.MOST_DIFFERENT] for _ in range(2000))]:
+        other = one.copy()
+        other[places] ^= 1
+        keys = near.chunk_keys(np.stack([one, other]))
+        assert len(places) == near.MOST_DIFFERENT and (keys[0] == keys[1]).any()
+
+
 def test_connected_follows_long_chains(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 101), (103, 101), (7, 7)]
     found = {r["node"]: r["component"] for r in groups.connected(spark.createDataFrame(links, "a long, b long")).collect()}
