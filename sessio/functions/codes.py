@@ -37,6 +37,10 @@ CATEGORY_OF_TYPES: tuple[tuple[str, tuple[int, ...]], ...] = (
 # The fifteen hearing types whose outcome the v2 rules evaluate.
 V2_EVALUATED_TYPES = INICIAL + UNA + INSTRUCAO + INSTRUCAO_JULGAMENTO
 
+# Hearing types of the summary and expedited rites; all others are ordinary.
+RITE_SUMMARY = (7, 9)
+RITE_EXPEDITED = (12, 16, 19, 27, 29, 31)
+
 # Booked hearing types that are judgment evidence (judgment and conciliation).
 JUDGMENT_BOOKING_TYPES = JULGAMENTO + CONCILIACAO
 

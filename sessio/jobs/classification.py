@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ..functions.expressions import split_modality_cols
 from ..operators.rules import flags01, signal_hash
 from ..plans import hearings as hp
+from ..plans import evidence
 from ..plans.chains import redesignation_chains as _chains
 from ..plans.hearings import ELIGIBLE_COLUMNS, ENRICHED_COLUMNS, ID, HearingRun, RunParams
 from ..sources.schemas import FLAG_COLUMNS
@@ -190,6 +191,16 @@ def explained_fact(spark: SparkSession, data_dir: str, version: str = "2.0") ->
     )
 
 
+def deciding_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each published hearing the booking, document, event or exam that decided its rule, and its rite."""
+    return evidence.deciding_evidence(_run(spark, data_dir))
+
+
+def immediate_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each eligible hearing's case got between the start and two hours after the end."""
+    return evidence.immediate_outcome(_run(spark, data_dir), margin_hours=2)
+
+
 def materialize_result(spark: SparkSession, data_dir: str, name: str = "v2") -> DataFrame:
     """Save a named classification result and return the saved copy."""
     run = _run(spark, data_dir)

@@ -8,11 +8,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions import codes
 from ..operators import monitor as mon
 from ..operators import quality as q
+from ..operators.intervals import uncovered
+from ..plans.guarded_load import guarded_load as _guarded_load
 from ..plans.load import LoadTarget, replace_range_reload as _replace_range, run_load
 from ..plans.hearings import ID
-from ..plans.pending import stale_pending as _stale_pending
+from ..plans.pending import daily_load_replay as _replay, stale_pending as _stale_pending
 from ..sources.schemas import SOURCE_NAMES
 from ..sources.storage import fresh_path, materialize
 from ..sources.tables import Sources
@@ -46,6 +49,22 @@ def run_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return mon.run_alerts(_runs(spark, data_dir), AS_OF_INSTANT)
 
 
+def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts joined into episodes, with start, end, number of runs and whether they are still open."""
+    return mon.alert_episodes(_runs(spark, data_dir), AS_OF_INSTANT, gap_hours=36)
+
+
+def uncovered_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of hearing days that no successful load of a version covered, with the held hearings on them."""
+    src = Sources(spark, data_dir)
+    first, last = F.date_add(F.to_date("watermark_entrada_dt_audiencia"), 1), F.to_date("watermark_saida_dt_audiencia")
+    loads = mon.successes(src.table("load_trail")).select("versao_regra", first.alias("first"), last.alias("last"))
+    gaps = uncovered(loads, "versao_regra", "first", "last")
+    held = src.hearings.where(F.col("cd_status_audiencia") == codes.HELD).groupBy(F.to_date("dt_inicio").alias("dia")).agg(F.count("*").alias("n"))
+    days = gaps.withColumn("dia", F.explode(F.sequence("inicio", "fim"))).join(held, "dia", "left")
+    return days.groupBy("versao_regra", "inicio", "fim", "qtd_dias").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("qtd_audiencias"))
+
+
 def watermark_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Input-to-output watermark span of each run, flagged over 45 days."""
     return mon.watermark_gaps(_runs(spark, data_dir), 45)
@@ -109,6 +128,11 @@ def stale_pending(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stale_pending(Sources(spark, data_dir))
 
 
+def daily_load_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When the daily loads would have published each hearing, and which ones they would have lost."""
+    return _replay(Sources(spark, data_dir), "2.0")
+
+
 def apply_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop successful runs older than six months, keep the rest, and write the trimmed log."""
     kept = mon.retention_keep(_runs(spark, data_dir), AS_OF, 6)
@@ -153,7 +177,7 @@ def typed_source_load(spark: SparkSession, data_dir: str) -> DataFrame:
     root = fresh_path(spark, "quarentena_fontes")
     out = None
     for name in SOURCE_NAMES:
-        if name in ("run_log", "calendar_rules"):  # written by the loads; the holiday rules again, with a key
+        if name in ("run_log", "load_trail", "calendar_rules"):  # written by the loads; the holiday rules again, with a key
             continue
         df = q.normalize_flags(s.table(name), name)
         rejects = materialize(q.typed_load_rejects(df, name), f"{root}/{name}")
@@ -179,7 +203,13 @@ def population_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """One daily load into a new, empty target: watermark, classify, upsert, log, metrics."""
     target = LoadTarget(spark, fresh_path(spark, "carga"))
-    return run_load(Sources(spark, data_dir), target, "2.0", AS_OF, origin="CRON")
+    run_load(Sources(spark, data_dir), target, "2.0", AS_OF, origin="CRON")
+    return target.dated_fact()
+
+
+def guarded_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly loads into a new target, each checked against the seven before it and published only if it passes."""
+    return _guarded_load(_run(spark, data_dir), LoadTarget(spark, fresh_path(spark, "carga")), "2.0", n=7)
 
 
 def lookback_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from ..functions import codes
 from ..functions.expressions import pct_half_up
 from ..operators import reconcile as rc
 from ..operators.rules import flags01, rule_outcomes
+from ..operators.snapshots import compare_snapshots, store_snapshot
 from ..plans import revisions
 from ..plans.catalog import catalog_seed
 from ..plans.hearings import ID, HearingRun, RunParams
@@ -98,6 +99,15 @@ def effective_rate_by_court_month(spark: SparkSession, data_dir: str) -> DataFra
     return g.select("id_orgao_julgador", "mes", "qtd", "qtd_efetiva", pct_half_up(F.col("qtd_efetiva"), F.col("qtd")).alias("pct_efetiva"))
 
 
+def outcome_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Effective rate in total and by category, variant, court and month, each level within the one before."""
+    run = _run(spark, data_dir)
+    types = run.population.select(ID, F.col("id_tipo_audiencia").cast("int").alias("id_tipo_audiencia"))
+    catalog = catalog_seed(run.src).select("id_tipo_audiencia", "categoria_regra", "variante")
+    rows = run.published_v2.join(types, ID).join(catalog, "id_tipo_audiencia", "left")
+    return rc.outcome_totals(rows.withColumn("mes", F.date_format("dt_audiencia", "yyyy-MM")))
+
+
 def hearing_outcome_by_judge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hearings decided by each rule per judge and month, beside the judge's rate and courts in that month."""
     run = _run(spark, data_dir)
@@ -191,6 +201,11 @@ def sample_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return rc.sample_changes(_changes(spark, data_dir), 100)
 
 
+def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twenty changed hearings of each category and direction to review by hand, the same ones every time."""
+    return rc.review_sample(_changes(spark, data_dir), k=20, seed="1")
+
+
 def changes_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Changed hearings per category and direction."""
     return rc.changes_by_category(_changes(spark, data_dir))
@@ -206,6 +221,16 @@ def rule_variant_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions.rule_variant_impact(_run(spark, data_dir))
 
 
+def calendar_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hearings whose deadline the revised court calendar moves, with their outcome before and after."""
+    return revisions.calendar_change_impact(Sources(spark, data_dir), RunParams(), revised="calendar_rules")
+
+
+def postponement_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long cases take to a verdict, by class and number of postponed hearings."""
+    return revisions.postponement_cost(_run(spark, data_dir))
+
+
 def label_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Published labels that later evidence has overturned since the hearing's window closed."""
     return revisions.label_revisions(_run(spark, data_dir))
@@ -220,6 +245,19 @@ def detect_silent_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return j.where(F.col("flags01_old") != F.col("flags01_new"))
 
 
+def partitions_to_refresh(spark: SparkSession, data_dir: str, earlier: dt.date = dt.date(2025, 12, 1), later: dt.date = dt.date(2026, 1, 10)) -> DataFrame:
+    """Months and courts whose stored results differ between two run dates, with the hearings that do."""
+    paths, schema = [], None
+    for as_of in (earlier, later):
+        run = HearingRun(Sources(spark, data_dir), RunParams(as_of=as_of))
+        both = run.published_v2.withColumn("versao_regra", F.lit(VERSION)).unionByName(run.published_v1.withColumn("versao_regra", F.lit("1.0")), allowMissingColumns=True)
+        rows = both.withColumn("mes", F.date_format("dt_audiencia", "yyyy-MM"))
+        paths.append(fresh_path(spark, "retrato"))
+        store_snapshot(rows, paths[-1], ignore=("dta_ref",))
+        schema = rows.schema
+    return compare_snapshots(spark, *paths, ID, schema, ignore=("dta_ref",))
+
+
 def missed_by_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hearings a same-day watermark load skipped forever.
 
@@ -248,3 +286,10 @@ def open_exam_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     from ..plans.exams import open_exam_panel as _panel
 
     return _panel(Sources(spark, data_dir), dt.date(2026, 1, 10))
+
+
+def hearings_awaiting_exam(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scheduled hearings whose case still waits for an expert report, as of the run date."""
+    from ..plans.exams import hearings_awaiting_exam as _awaiting
+
+    return _awaiting(_run(spark, data_dir))

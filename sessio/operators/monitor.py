@@ -54,14 +54,14 @@ def daily_rate(runs: DataFrame, days: int = 90) -> DataFrame:
 def _last_two_successes(runs: DataFrame) -> DataFrame:
     """Per version: latest and previous successful run with their effective and processed hearings."""
     w = Window.partitionBy("versao_regra").orderBy(*[F.col(c).desc() for c in ORDER])
-    s = successes(runs).select("versao_regra", "id_execucao", "dt_execucao", 
+    s = successes(runs).select(
+        "versao_regra", "id_execucao", "dt_execucao",
         F.col("qtd_classificadas_efetiva").cast("decimal(10,0)").alias("e"), F.col("qtd_audiencias_processadas").cast("decimal(10,0)").alias("p"),
-        F.col("duracao_ms").alias("ms"),
     )
     s = s.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= 2)
     cur = s.where("rn = 1").select(
         "versao_regra", F.col("id_execucao").alias("id_atual"), F.col("dt_execucao").alias("dt_atual"),
-        F.col("e").alias("e_atual"), F.col("p").alias("p_atual"), F.col("ms").alias("ms_atual"),
+        F.col("e").alias("e_atual"), F.col("p").alias("p_atual"),
     )
     prev = s.where("rn = 2").select(
         "versao_regra", F.col("id_execucao").alias("id_anterior"), F.col("dt_execucao").alias("dt_anterior"),
@@ -198,9 +198,15 @@ def scorecard(runs: DataFrame, audit: DataFrame) -> DataFrame:
     ``audit`` is one row with ``missing`` and ``total``: hearings of both rule versions that the newer one
     left out, and all of them. Every indicator has a row, with a null value where there is none.
     """
-    last = _last_two_successes(runs).agg(*[F.max(c).alias(c) for c in ("e_atual", "p_atual", "ms_atual", "e_anterior", "p_anterior")])
-    rate, earlier = ratio_pct(F.col("e_atual"), F.col("p_atual")), ratio_pct(F.col("e_anterior"), F.col("p_anterior"))
-    found = last.select(rate.alias("pct_efetiva"), (earlier - rate).alias("regressao"), (F.col("ms_atual") / 60000.0).alias("duracao_min"))
+    names = ("e_atual", "p_atual", "e_anterior", "p_anterior")
+    last = _last_two_successes(runs).agg(*[F.max(c).alias(c) for c in names])
+    latest = successes(runs).agg(F.max_by("duracao_ms", F.struct(*ORDER)).alias("ms"))
+    num, den = _drift_parts()
+    # A quotient of whole numbers, so that a change of exactly five points is not taken for more.
+    found = last.join(latest).select(
+        ratio_pct(F.col("e_atual"), F.col("p_atual")).alias("pct_efetiva"), ratio_pct(-num, den).alias("regressao"),
+        (F.col("ms") / 60000.0).alias("duracao_min"),
+    )
     found = found.unpivot([], found.columns, "indicador", "valor")
     for name, value in {
         "auditoria": audit.select(ratio_pct(F.col("missing"), F.col("total"))),
@@ -239,6 +245,27 @@ def run_alerts(runs: DataFrame, as_of: dt.datetime) -> DataFrame:
     return failed.unionByName(slow).unionByName(third).unionByName(silent)
 
 
+#: Alert of each stored metric that can raise one for a run.
+METRIC_ALERTS = {"regressao": "REGRESSAO", "salto_watermark": "SALTO_WATERMARK"}
+
+
+def alert_episodes(runs: DataFrame, as_of: dt.datetime, gap_hours: int = 36) -> DataFrame:
+    """Alerts of one kind and rule version joined into episodes, with their runs and whether they go on.
+
+    An alert belongs to the episode before it if it comes at most ``gap_hours`` later; runs without the alert don't
+    end one. An episode is open if its last alert is no longer ago than that. Runs after ``as_of`` are ignored.
+    """
+    known = runs.where(F.col("dt_execucao") <= F.lit(as_of).cast("timestamp"))
+    raised = run_alerts(known, as_of).where("id_execucao is not null").select("alerta", "id_execucao", "versao_regra", "dt_execucao")
+    kinds = F.create_map(*[F.lit(x) for pair in METRIC_ALERTS.items() for x in pair])
+    metrics = metric_history(known).where("alerta").select(F.try_element_at(kinds, F.col("tipo_metrica")).alias("alerta"), "id_execucao").where("alerta is not null")
+    raised = raised.unionByName(metrics.join(known.select("id_execucao", "versao_regra", "dt_execucao"), "id_execucao"))
+    gap = F.make_dt_interval(hours=F.lit(gap_hours))
+    episode = F.session_window("dt_execucao", f"{gap_hours} hours")
+    found = raised.groupBy("alerta", "versao_regra", episode).agg(F.min("dt_execucao").alias("inicio"), F.max("dt_execucao").alias("fim"), F.count_distinct("id_execucao").alias("qtd_execucoes"))
+    return found.select("alerta", "versao_regra", "inicio", "fim", "qtd_execucoes", (F.col("fim") + gap >= F.lit(as_of).cast("timestamp")).alias("aberto"))
+
+
 def _minutes_between(a: Column, b: Column) -> Column:
     return (F.unix_micros(b) - F.unix_micros(a)) / F.lit(60_000_000.0)
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import codes
-from ..functions.expressions import category, pct_half_up
+from ..functions.expressions import category, pct_half_up, ratio_pct
 
 ID = "id_processo_audiencia"
 NEW, REMOVED, SAME, CHANGED = "Novo em v2", "Removido em v2", "Igual", "Mudou"
@@ -109,11 +109,12 @@ def release_gate(a: DataFrame, b: DataFrame) -> DataFrame:
     hearings unchanged. NULL ratios fail their check.
     """
     j = _side_counts(matched(a, b))
-    volume = F.when(F.col("qtd_v1") != 0, F.lit(100.0) * F.col("qtd_v2") / F.col("qtd_v1"))
-    share_a = F.when(F.col("qtd_v1") != 0, F.lit(100.0) * F.col("ef_v1") / F.col("qtd_v1"))
-    share_b = F.when(F.col("qtd_v2") != 0, F.lit(100.0) * F.col("ef_v2") / F.col("qtd_v2"))
-    unchanged = F.when(F.col("n_all") != 0, F.lit(100.0) * F.col("n_same") / F.col("n_all"))
-    t = j.select(volume.alias("volume_pct"), (share_b - share_a).alias("rate_gap"), unchanged.alias("unchanged_pct"))
+    n1, n2 = F.col("qtd_v1"), F.col("qtd_v2")
+    # Each figure is one quotient of whole numbers, so that limits met exactly are met.
+    t = j.select(
+        ratio_pct(n2, n1).alias("volume_pct"), ratio_pct(F.col("ef_v2") * n1 - F.col("ef_v1") * n2, n1 * n2).alias("rate_gap"),
+        ratio_pct(F.col("n_same"), F.col("n_all")).alias("unchanged_pct"),
+    )
     t = t.select(
         "*",
         F.coalesce(F.col("volume_pct").between(98, 102), F.lit(False)).alias("volume_ok"),
@@ -143,3 +144,35 @@ def sample_changes(changes: DataFrame, n: int = 100) -> DataFrame:
 
 def changes_by_category(changes: DataFrame) -> DataFrame:
     return changes.groupBy("categoria", "direcao").agg(F.count(F.lit(1)).alias("qtd"))
+
+
+def review_sample(changes: DataFrame, k: int = 20, seed: str = "1") -> DataFrame:
+    """Up to ``k`` changed hearings of each category and direction, the same ones every time.
+
+    Hearings are drawn by the least hashes of ``seed`` and their id. Spark keeps ``k`` of a group in each task before it
+    brings them together, so no group is ever sorted as a whole.
+    """
+    drawn = F.md5(F.concat(F.lit(f"{seed}:"), F.col(ID).cast("string")))
+    group = ["categoria", "direcao"]
+    order = F.row_number().over(Window.partitionBy(*group).orderBy("_drawn", ID))
+    sample = changes.withColumn("_drawn", drawn).withColumn("ordem", order).where(F.col("ordem") <= k)
+    sizes = changes.groupBy(*[F.col(c).alias(f"_{c}") for c in group]).agg(F.count("*").alias("qtd_grupo"))
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in group]
+    return sample.join(sizes, same).select(ID, *group, "regra", "ordem", "qtd_grupo")
+
+
+#: Levels of the drill-down, each with the column that splits the one before.
+LEVELS = {"total": None, "categoria": "categoria_regra", "variante": "variante", "orgao": "id_orgao_julgador", "mes": "mes"}
+
+
+def outcome_totals(results: DataFrame) -> DataFrame:
+    """Hearings and effective rate at every level of the drill-down.
+
+    Hearings are first counted at the finest level; the levels above add up those counts.
+    """
+    columns = [c for c in LEVELS.values() if c]
+    finest = results.groupBy(*columns).agg(F.count("*").alias("n"), F.count_if(F.col("status") == codes.EFETIVA).alias("e"))
+    names = list(LEVELS)
+    level = F.coalesce(*[F.when(F.grouping(column) == 1, name) for name, column in zip(names, columns)], F.lit(names[-1]))
+    rolled = finest.rollup(*columns).agg(level.alias("nivel"), F.sum("n").alias("qtd"), F.sum("e").alias("qtd_efetiva"))
+    return rolled.where("qtd is not null").select("nivel", *columns, "qtd", "qtd_efetiva", pct_half_up(F.col("qtd_efetiva"), F.col("qtd")).alias("pct_efetiva"))

@@ -14,6 +14,9 @@ would be quadratic in a busy key (one case may hold a large share of all rows).
   the (key, day) group, or on a later day, found by a running minimum over the
   per-day aggregates of the key, which hold one row per day whatever the
   volume.
+* First record of a window (``first_in_windows``): the as-of join from the
+  window's start, compared with its end. It suits windows of any length, also
+  within one day, and returns the record itself.
 """
 
 from __future__ import annotations
@@ -111,10 +114,11 @@ def first_after(
     tie: str,
     payload: Sequence[str] = (),
     with_count: bool = False,
+    inclusive: bool = False,
 ) -> DataFrame:
     """Forward as-of join: per anchor, the earliest event of its key strictly after it.
 
-    Ties on the event time go to the lower ``tie`` value. Returns
+    With ``inclusive``, an event at the anchor's own instant counts too. Ties on the event time go to the lower ``tie`` value. Returns
     (anchor_id, nxt) where ``nxt`` is a struct (ts, tie, *payload) or NULL,
     plus ``n_after`` (events strictly after the anchor) when ``with_count``.
     Every anchor is kept.
@@ -128,12 +132,14 @@ def first_after(
     # Same day: events after the anchor within its (key, day) group. Sorted by
     # time descending with anchors ahead of events at the same instant, the
     # running frame of an anchor holds exactly the events strictly after it.
+    # With events ahead of anchors, it holds those at the same instant too.
     u = an.select("k", "dia", "t", F.lit(1).alias("is_anchor"), "aid", F.lit(None).cast(ev.schema["rec"].dataType).alias("rec")).unionByName(
-        ev.select("k", "dia", "t", F.lit(0).alias("is_anchor"), F.lit(None).cast("long").alias("aid"), "rec")
+        ev.select("k", "dia", "t", F.lit(0).alias("is_anchor"), F.lit(None).cast(an.schema["aid"].dataType).alias("aid"), "rec")
     )
+    ahead = F.col("is_anchor").asc() if inclusive else F.col("is_anchor").desc()
     w_day = (
         Window.partitionBy("k", "dia")
-        .orderBy(F.col("t").desc(), F.col("is_anchor").desc())
+        .orderBy(F.col("t").desc(), ahead)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     same = u.withColumn("same_first", F.min("rec").over(w_day))
@@ -187,3 +193,25 @@ def all_after(
     return pairs.select(
         F.col("aid").alias(anchor_id), "tie", "ets", *payload, F.row_number().over(w).alias("ordem")
     )
+
+
+def first_in_windows(windows: DataFrame, events: DataFrame) -> DataFrame:
+    """The first event of each window and how many it has, for windows between any two instants.
+
+    ``windows`` has ``id``, ``key``, ``lo`` and ``hi``, both ends included; ``events`` has ``key``, ``ts`` and ``tie``, a
+    value or struct by which events of one instant are ordered. Returns one row per ``id``: ``first_ts``, ``first_tie``
+    (NULL without an event) and ``n``. Windows that end before they start, or lack an end, have no events.
+    """
+    after_end = F.col("hi") + F.expr("interval 1 microsecond")
+    bounds = windows.select("key", "hi", F.explode(F.array(
+        F.struct("id", F.lit(True).alias("starts"), F.col("lo").alias("t")), F.struct("id", F.lit(False).alias("starts"), after_end.alias("t")),
+    )).alias("b")).select(F.struct("b.id", "b.starts", "hi").alias("bound"), "key", "b.t")
+    found = first_after(bounds.where("t is not null"), "bound", "key", "t", events, "ts", "tie", with_count=True, inclusive=True)
+    starts, hi = F.col("bound.starts"), F.col("bound.hi")
+    inside = F.when(starts & (F.col("nxt.ts") <= hi), F.col("nxt"))
+    count = F.sum(F.when(starts, F.col("n_after")).otherwise(-F.col("n_after")))
+    # Without an end nothing is subtracted, so the count holds only if both bounds were found.
+    whole = F.count("*") == 2
+    return found.groupBy(F.col("bound.id").alias("id")).agg(F.max(inside).alias("first"), F.when(whole, F.greatest(count, F.lit(0))).otherwise(0).alias("n")).select(
+        "id", F.col("first.ts").alias("first_ts"), F.col("first.tie").alias("first_tie"), "n"
+    )

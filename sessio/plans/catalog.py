@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import codes
-from ..sources.storage import path_exists
+from ..sources.storage import current_table, replace_table
 from ..sources.tables import Sources
 
 CATALOG_SCHEMA = T.StructType(
@@ -43,26 +43,8 @@ def catalog_seed(src: Sources) -> DataFrame:
 
 def upsert_catalog(spark: SparkSession, path: str, seed: DataFrame) -> DataFrame:
     """Reseed: one row per type id; category and variant replaced, other columns kept."""
-    if path_exists(spark, path):
-        cur = spark.read.schema(CATALOG_SCHEMA).parquet(path)
-        kept = cur.drop("categoria_regra", "variante").alias("c")
-        merged = seed.select("id_tipo_audiencia", "categoria_regra", "variante", F.col("descricao").alias("seed_desc")).join(
-            kept, "id_tipo_audiencia", "full_outer"
-        )
-        out = merged.select(
-            "id_tipo_audiencia", "categoria_regra",
-            F.coalesce(F.col("descricao"), F.col("seed_desc")).alias("descricao"),
-            "variante", "status_no_documento", "data_confirmacao", "notas",
-        )
-    else:
-        out = seed.select(
-            "id_tipo_audiencia", "categoria_regra", "descricao", "variante",
-            F.lit(None).cast("string").alias("status_no_documento"),
-            F.lit(None).cast("date").alias("data_confirmacao"),
-            F.lit(None).cast("string").alias("notas"),
-        )
-    from ..sources.storage import checkpoint_table
-
-    staged = checkpoint_table(out, "catalog-staging")
-    staged.write.mode("overwrite").parquet(path)
-    return spark.read.schema(CATALOG_SCHEMA).parquet(path)
+    kept = current_table(spark, path, CATALOG_SCHEMA).drop("categoria_regra", "variante")
+    merged = seed.select("id_tipo_audiencia", "categoria_regra", "variante", F.col("descricao").alias("seed_desc")).join(
+        kept, "id_tipo_audiencia", "full_outer"
+    )
+    return replace_table(merged.withColumn("descricao", F.coalesce("descricao", "seed_desc")).select(CATALOG_SCHEMA.names), path)

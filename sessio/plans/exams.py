@@ -1,4 +1,4 @@
-"""Expert-exam monitoring panel."""
+"""Open expert exams: the monitoring panel, and the hearings that wait for one."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from ..functions import codes
 from ..functions.expressions import decode
 from ..operators.calendar import court_scopes
 from ..sources.tables import Sources
+from .hearings import CASE, ID, HearingRun
 
 
 def decode_exam_status(src: Sources) -> DataFrame:
@@ -63,3 +64,28 @@ def open_exam_panel(src: Sources, as_of: dt.date) -> DataFrame:
         F.date_format("dt_prazo_legal_parte", "dd/MM/yyyy").alias("prazo_entrega"),
         F.lit(ref).alias("data_referencia"),
     ).distinct()
+
+
+def hearings_awaiting_exam(run: HearingRun) -> DataFrame:
+    """Scheduled hearings whose case has an open expert exam, with the exams' deadlines and how urgent they are.
+
+    Exams are summed up by case before they meet the hearings. A repeated exam row counts once; a deadline counts
+    only if the exam unit issued its document.
+    """
+    src = run.src
+    issued = src.issued_documents.where(F.col("ds_origem_expediente") == codes.EXAM_ORIGIN).select("id_processo_expediente")
+    deadlines = src.party_deadlines.join(issued, "id_processo_expediente", "left_semi").select(
+        F.col("id_processo_parte_expediente").alias("id_proc_parte_exp_ultimo"), F.col("dt_prazo_legal_parte").alias("prazo")
+    )
+    exams = src.expert_exams.where(F.col("cd_status_pericia").isin(*codes.OPEN_EXAM_STATUS)).distinct().join(deadlines, "id_proc_parte_exp_ultimo", "left")
+    by_case = exams.groupBy(F.col(CASE).alias("id_processo")).agg(
+        F.count("*").alias("qtd_pericias"), F.min("prazo").alias("primeiro_prazo"), F.max("prazo").alias("ultimo_prazo"), F.count_if(F.col("prazo").isNull()).alias("_without")
+    )
+    yesterday = F.lit(dt.datetime.combine(run.p.as_of - dt.timedelta(days=1), dt.time())).cast("timestamp_ntz")
+    urgency = (
+        F.when(F.col("primeiro_prazo") < yesterday, "vencido").when(F.col("ultimo_prazo") > F.col("dt_audiencia"), "apos_audiencia")
+        .when(F.col("_without") > 0, "sem_prazo").otherwise("no_prazo")
+    )
+    return run.scheduled.join(by_case, "id_processo").select(
+        ID, "dt_audiencia", "id_orgao_julgador", "qtd_pericias", "primeiro_prazo", "ultimo_prazo", urgency.alias("situacao")
+    )

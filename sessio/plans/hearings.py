@@ -238,7 +238,7 @@ def open_exams(src: Sources, as_of: dt.date | None, exams: DataFrame | None = No
         .join(deadlines, "id_proc_parte_exp_ultimo")
         .join(docs, "id_processo_expediente", "left_semi")
         .join(experts, "id_pessoa_perito", "left_semi")
-        .select(CASE, "dt_marcacao", "dt_prazo_legal_parte")
+        .select(CASE, "dt_marcacao", "dt_prazo_legal_parte", "id_proc_parte_exp_ultimo")
     )
 
 

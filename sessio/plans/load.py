@@ -22,7 +22,7 @@ from ..functions import codes
 from ..operators.monitor import integrity_metrics, metrics_long, metrics_wide
 from ..operators.rules import signal_hash
 from ..sources.schemas import FACT_COLUMNS, FLAG_COLUMNS
-from ..sources.storage import FactTable, RunLog, checkpoint_table, upsert_metrics
+from ..sources.storage import FactTable, RunLog, checkpoint_table, run_row, upsert_metrics
 from ..sources.tables import Sources
 from .hearings import ID, HearingRun, RunParams, fact_flag_columns
 
@@ -81,6 +81,11 @@ class LoadTarget:
     def fact_view(self) -> DataFrame:
         return self.fact.read().select(*FACT_COLUMNS)
 
+    def dated_fact(self) -> DataFrame:
+        """The fact with the time of each hearing and the run that last wrote its row."""
+        key, version, *others = FACT_COLUMNS
+        return self.fact.read().select(key, version, "dt_audiencia", *others, "id_execucao")
+
 
 def _watermark_of(target: LoadTarget, version: str) -> dt.datetime:
     fact = target.fact.read().where(F.col("versao_regra") == version)
@@ -126,31 +131,24 @@ def run_load(
         p = (params or RunParams()).with_(watermark=wm, as_of=as_of)
         run = HearingRun(src, p)
         rows = checkpoint_table(fact_rows(run, version), "fact-updates")
-        before = target.fact.read().where(F.col("versao_regra") == version).count()
-        target.fact.upsert(rows, run_id, now)
-        fact_now = target.fact.read().where(F.col("versao_regra") == version)
-        stats = (
-            fact_now.where(F.col("id_execucao") == run_id)
-            .agg(
-                F.count(F.lit(1)).alias("n"),
-                F.count(F.when(F.col("classificacao") == codes.EFETIVA, 1)).alias("e"),
-                F.count(F.when(F.col("classificacao") == codes.ADIADA, 1)).alias("a"),
-            )
-            .first()
-        )
-        after = fact_now.count()
-        wm_out = _watermark_of(target, version)
+        current = target.fact.read().where(F.col("versao_regra") == version)
+        before = current.count()
+        # Everything the log needs is known before the fact changes, so only a load that was published is logged as one.
+        stats = rows.agg(
+            F.count(F.lit(1)).alias("n"), F.count_if(F.col("classificacao") == codes.EFETIVA).alias("e"),
+            F.count_if(F.col("classificacao") == codes.ADIADA).alias("a"), F.max("dt_audiencia").alias("last"),
+        ).first()
+        after = before + rows.join(current.select(ID), ID, "left_anti").count()
         log = dict(
             status="SUCESSO", qtd_audiencias_processadas=stats["n"], qtd_classificadas_efetiva=stats["e"],
-            qtd_classificadas_adiada=stats["a"], watermark_saida_dt_audiencia=wm_out,
+            qtd_classificadas_adiada=stats["a"], watermark_saida_dt_audiencia=max(wm_in, stats["last"] or wm_in),
             qtd_audiencias_antes=before, qtd_audiencias_depois=after,
         )
+        target.fact.upsert(rows, run_id, now)
         error = None
     except Exception as exc:
         log = dict(status="FALHA", mensagem_erro=str(exc))
         error = exc
-    from ..sources.storage import run_row
-
     target.runs.append(
         run_row(
             spark, id_execucao=run_id, versao_regra=version, dt_execucao=now, usuario=user,

@@ -1,4 +1,4 @@
-"""What changes a hearing's label: another rule version, other rule choices, or later evidence."""
+"""What changes a hearing's label: another rule version, other rule choices, another calendar, or later evidence."""
 
 from __future__ import annotations
 
@@ -10,7 +10,8 @@ from ..functions.expressions import as_ntz, category, pct_half_up, plus_seconds
 from ..operators.rules import apply_rules, with_una_verdict_rule
 from ..operators.temporal import TimeWindow, window_flags_by_day
 from ..sources.storage import checkpoint_table
-from .hearings import CASE, ID, HearingRun, follow_up_documents, open_exams
+from ..sources.tables import Sources
+from .hearings import CASE, ID, HearingRun, RunParams, follow_up_documents, open_exams, verdict_events
 
 
 def recorded_by_day(anchors: DataFrame, rows: DataFrame, ts: str, value: Column) -> DataFrame:
@@ -102,3 +103,44 @@ def label_revisions(run: HearingRun) -> DataFrame:
         ID, "limite_3du", F.col("status").alias("status_inicial"), F.col("regra").alias("regra_inicial"), "status_atual", "regra_atual",
         (F.col("status") != F.col("status_atual")).alias("revisado"),
     )
+
+
+def calendar_change_impact(src: Sources, params: RunParams, revised: str = "calendar_rules") -> DataFrame:
+    """Hearings whose deadline another table of holiday rules moves, with their label under both.
+
+    Deadlines are found for all hearings, but only those that move are classified, from the history of their cases.
+    """
+    runs = [HearingRun(src, params), HearingRun(src, params.with_(calendar=revised))]
+    runs[1].population = runs[0].population
+    now, new = (run.deadlines.select(ID, "id_orgao_julgador", F.col("limite_3du").alias(name)) for run, name in zip(runs, ("limite_atual", "limite_novo")))
+    moved = now.join(new.drop("id_orgao_julgador"), ID).where(~F.col("limite_atual").eqNullSafe(F.col("limite_novo")))
+    moved = found = checkpoint_table(moved, "moved-deadlines")
+    population = checkpoint_table(runs[0].population.join(moved.select(ID), ID, "left_semi"), "moved-hearings")
+    for run, names in zip(runs, (("status_atual", "regra_atual"), ("status_novo", "regra_nova"))):
+        part = HearingRun(src, run.p, anchor_ids=moved)
+        part.population = population
+        found = found.join(part.decided.where(part.closed).select(ID, *[F.col(c).alias(name) for c, name in zip(("status", "regra"), names)]), ID, "left")
+    old, after = F.col("status_atual"), F.col("status_novo")
+    effect = F.when(old.isNotNull() & after.isNull(), "retida").when(old.isNull() & after.isNotNull(), "liberada").when(old != after, "muda").otherwise("igual")
+    return found.withColumn("efeito", effect)
+
+
+def postponement_cost(run: HearingRun) -> DataFrame:
+    """Per case class and number of postponed hearings: cases, those with a verdict, and the median days to it.
+
+    A case starts with its first published hearing. Its verdict is the first one from then on, and only
+    hearings postponed before it count.
+    """
+    labelled = checkpoint_table(run.published_v2.select(F.col("id_processo").alias(CASE), "dt_audiencia", "status"), "labelled-hearings")
+    starts = labelled.groupBy(CASE).agg(F.min("dt_audiencia").alias("start"))
+    verdicts = verdict_events(run.src.docket_events).where("kind <> 'conclusos'")
+    verdicts = verdicts.withColumnRenamed("id_processo", CASE).join(starts, CASE).where("dt_atualizacao >= start").groupBy(CASE).agg(F.min("dt_atualizacao").alias("verdict"))
+    postponed = (F.col("status") == codes.ADIADA) & (F.col("verdict").isNull() | (F.col("dt_audiencia") < F.col("verdict")))
+    cases = labelled.join(verdicts, CASE, "left").groupBy(CASE).agg(
+        F.min("dt_audiencia").alias("start"), F.max("verdict").alias("verdict"), F.count_if(postponed).alias("qtd_adiadas")
+    )
+    classes = run.src.cases.select(F.col("id_processo").alias(CASE), "id_classe_judicial")
+    days = F.date_diff(F.to_date("verdict"), F.to_date("start"))
+    return cases.join(classes, CASE).groupBy("id_classe_judicial", "qtd_adiadas").agg(
+        F.count("*").alias("qtd_processos"), F.count("verdict").alias("qtd_sentenca"), F.median(days).alias("mediana_dias")
+    )

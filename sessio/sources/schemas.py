@@ -164,6 +164,18 @@ TABLES: dict[str, TableSpec] = {
         filled=("dt_execucao", "id_execucao", "origem_execucao", "status", "versao_regra"),
         fixed_size=True,
     ),
+    "load_trail": TableSpec(
+        "load_trail",
+        _schema(
+            ("id_execucao", S), ("versao_regra", S), ("dt_inicio_execucao", TS), ("dt_fim_execucao", TS), ("status", S),
+            ("watermark_entrada_dt_audiencia", TS), ("watermark_saida_dt_audiencia", TS), ("linhas_gravadas", L),
+            ("id_execucao_reprocessada", S), ("fl_intervencao_humana", T.BooleanType()), ("nr_registro", L),
+            ("hash_anterior", S), ("hash_log", S),
+        ),
+        key="id_execucao",
+        filled=("dt_inicio_execucao", "id_execucao", "nr_registro", "status", "versao_regra"),
+        fixed_size=True,
+    ),
 }
 
 SOURCE_NAMES = tuple(TABLES)

@@ -1,19 +1,20 @@
 """Sinks: named result copies, the keyed fact table, the append-only run log.
 
 Everything is written as Parquet under a folder the caller passes in; the
-default root is the cluster's shared ``spark.checkpoint.dir``. Writers never
-overwrite a path that the same job is reading: a new version of a table is
-first written to a fresh folder and only then published. The fact table publishes
-snapshots: a short list names the folder of every current partition.
+default root is the cluster's shared ``spark.checkpoint.dir``. No writer overwrites
+or deletes rows in place: a new version is written to a fresh folder and only then
+becomes current, so a stop at any moment leaves the old one readable. The fact is
+a table of Spark's catalog whose partitions point at such folders.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import json
+import hashlib
 import tempfile
 import time
 import uuid
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,6 +74,20 @@ def checkpoint_table(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def replace_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as the current version of the small table at ``path``; earlier versions stay beside it."""
+    df.write.parquet(f"{path}/{time.time_ns():020d}")
+    return current_table(df.sparkSession, path, df.schema)
+
+
+def current_table(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """The latest version of the table at ``path`` that was written to its end, or no rows."""
+    fs, p = _fs(spark, path)
+    found = [f.getPath() for f in fs.listStatus(p)] if fs.exists(p) else []
+    complete = [str(f) for f in found if path_exists(spark, f"{f}/_SUCCESS")]
+    return spark.read.schema(schema).parquet(max(complete)) if complete else spark.createDataFrame([], schema)
+
+
 # ---- keyed fact table ------------------------------------------------------------
 FACT_KEYS = ("id_processo_audiencia", "versao_regra")
 FACT_STORED_SCHEMA = T.StructType(
@@ -87,9 +102,22 @@ FACT_STORED_SCHEMA = T.StructType(
 FACT_PARTITIONS = ("versao_regra", "mes")
 
 
-def partition_name() -> Column:
-    """Partition of a fact row: its rule version and the month of the hearing."""
-    return F.concat_ws("_", "versao_regra", F.coalesce("mes", F.lit("none")))
+def month_of_hearing() -> Column:
+    return F.coalesce(F.date_format("dt_audiencia", "yyyy-MM"), F.lit("none"))
+
+
+def partitions_of(rows: DataFrame) -> list[tuple[str, str]]:
+    """Partitions that ``rows`` fall into: at most one for each version and month."""
+    return [tuple(r) for r in rows.select(*FACT_PARTITIONS).distinct().collect()]
+
+
+def is_in(partitions: list[tuple[str, str]]) -> Column:
+    """Whether a row is of these partitions, as bounds on the partition columns that Spark prunes folders by."""
+    by_version: dict[str, list[str]] = {}
+    for version, month in partitions:
+        by_version.setdefault(version, []).append(month)
+    tests = [(F.col("versao_regra") == version) & F.col("mes").isin(months) for version, months in by_version.items()]
+    return reduce(Column.__or__, tests, F.lit(False))
 
 
 class DuplicateKeyError(ValueError):
@@ -102,52 +130,73 @@ class FactTable:
     Besides the fact columns each row stores the hearing time (for the load
     watermark and range reloads) and the id of the run that wrote it last, so
     that replaying the same run does not count a reprocess twice.
+
+    It is an external table of the session's catalog. Loads write whole partitions to new folders under
+    ``path`` and then let the catalog point at them. To go on with a table in a later session, the
+    catalog has to outlive sessions, as that of a metastore does.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, name: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
-
-    def _versions(self) -> str:
-        return f"{self.path}/_versions"
-
-    def _folders(self) -> dict[str, str]:
-        """Folder of every current partition, by its name, from the latest published list."""
-        fs, p = _fs(self.spark, self._versions())
-        if not fs.exists(p):
-            return {}
-        latest = max((str(f.getPath()) for f in fs.listStatus(p) if f.getPath().getName().endswith(".json")), default=None)
-        return json.loads(self.spark.read.text(latest, wholetext=True).first()[0]) if latest else {}
+        self.name = name or f"fato_{hashlib.md5(self.path.encode()).hexdigest()[:16]}"
 
     def exists(self) -> bool:
-        return path_exists(self.spark, self._versions())
+        return self.spark.catalog.tableExists(self.name)
 
     def read(self) -> DataFrame:
-        """The rows of the latest snapshot; later loads leave the files of this one alone."""
-        folders = sorted(self._folders().values())
-        if not folders:
-            return self.spark.createDataFrame([], FACT_STORED_SCHEMA)
-        return self.spark.read.schema(FACT_STORED_SCHEMA).parquet(*folders)
+        """The rows as they stand; later loads leave the files of this version alone."""
+        return self.spark.table(self.name) if self.exists() else self.spark.createDataFrame([], FACT_STORED_SCHEMA)
+
+    def _create(self) -> None:
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in FACT_STORED_SCHEMA)
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING parquet "
+            f"PARTITIONED BY ({', '.join(FACT_PARTITIONS)}) LOCATION '{self.path}/_table'"
+        )
+
+    def _folders(self) -> dict[tuple[str, str], str]:
+        """Folder of every partition in the catalog."""
+        table = self.spark._jvm.org.apache.spark.sql.catalyst.TableIdentifier(self.name)
+        found = self.spark._jsparkSession.sessionState().catalog().listPartitions(table, self.spark._jvm.scala.Option.empty())
+        parts = [found.apply(i) for i in range(found.size())]
+        return {tuple(p.spec().apply(c) for c in FACT_PARTITIONS): p.location().toString() for p in parts}
 
-    def _publish(self, rows: DataFrame, touched: list[str]) -> None:
-        """Write ``rows`` to a new folder and let them take the place of the ``touched`` partitions.
+    def publish(self, rows: DataFrame, touched: list[tuple[str, str]]) -> None:
+        """Let ``rows`` take the place of the ``touched`` partitions; one without rows disappears.
 
-        A touched partition without rows disappears. Readers see the old list of folders or the new one.
+        Nothing changes before all rows are written. If the catalog fails half-way, the partitions
+        point at their old folders again.
         """
-        columns = [f.name for f in FACT_STORED_SCHEMA.fields]
-        name = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        data = f"{self.path}/{name}"
-        rows.select(*columns, partition_name().alias("_part")).write.partitionBy("_part").parquet(data)
-        fs, p = _fs(self.spark, data)
-        written = {f.getPath().getName().removeprefix("_part="): str(f.getPath()) for f in fs.listStatus(p) if f.isDirectory()}
-        current = {part: folder for part, folder in self._folders().items() if part not in touched} | written
-        _, draft = _fs(self.spark, f"{self._versions()}/{name}.draft")
-        _, final = _fs(self.spark, f"{self._versions()}/{name}.json")
-        out = fs.create(draft)
-        out.write(bytearray(json.dumps(current).encode()))
-        out.close()
-        if not fs.rename(draft, final):
-            raise OSError(f"could not publish {final}")
+        data = f"{self.path}/{time.time_ns():020d}"
+        rows.select(FACT_STORED_SCHEMA.names).write.partitionBy(*FACT_PARTITIONS).parquet(data)
+        self.point_at(data, touched)
+
+    def point_at(self, data: str, touched: list[tuple[str, str]]) -> None:
+        """Make the partition folders under ``data`` current for the ``touched`` partitions."""
+        self._create()
+        folder = self.spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.getPartitionPathString
+        places = {part: "/".join([data, *map(folder, FACT_PARTITIONS, part)]) for part in touched}
+        before = self._folders()
+        after = {part: place for part, place in places.items() if path_exists(self.spark, place)}
+        try:
+            self._move(before, {**{part: place for part, place in before.items() if part not in places}, **after})
+        except Exception:
+            self._move(self._folders(), before)
+            raise
+
+    def _move(self, before: dict[tuple[str, str], str], after: dict[tuple[str, str], str]) -> None:
+        quoted = lambda text: "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        spec = lambda part: "PARTITION (" + ", ".join(f"{c} = {quoted(v)}" for c, v in zip(FACT_PARTITIONS, part, strict=True)) + ")"
+        added = [f"{spec(part)} LOCATION {quoted(place)}" for part, place in after.items() if part not in before]
+        if added:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD {' '.join(added)}")
+        for part, place in after.items():
+            if part in before and before[part] != place:
+                self.spark.sql(f"ALTER TABLE {self.name} {spec(part)} SET LOCATION {quoted(place)}")
+        gone = [spec(part) for part in before if part not in after]
+        if gone:
+            self.spark.sql(f"ALTER TABLE {self.name} DROP {', '.join(gone)}")
 
     def upsert(self, updates: DataFrame, run_id: str, now: dt.datetime) -> None:
         """Insert new keys with count 1; replace existing ones and add 1 to their count.
@@ -160,15 +209,15 @@ class FactTable:
         dup = updates.groupBy(*FACT_KEYS).count().where(F.col("count") > 1).limit(1).count()
         if dup:
             raise DuplicateKeyError("update batch holds a key more than once")
-        upd = updates.withColumn("mes", F.date_format("dt_audiencia", "yyyy-MM"))
+        upd = updates.withColumn("mes", month_of_hearing())
         versions = [r[0] for r in upd.select("versao_regra").distinct().collect()]
-        cur = self.read().where(F.col("versao_regra").isin(*versions)) if versions else None
-        if cur is None:
+        if not versions:
             return
-        keys = upd.select(*FACT_KEYS, F.lit(True).alias("_upd"))
+        cur = self.read().where(F.col("versao_regra").isin(*versions))
+        keys = upd.select(*FACT_KEYS)
         old_parts = cur.join(keys, list(FACT_KEYS), "left_semi").select(*FACT_PARTITIONS)
-        touched = [r[0] for r in upd.select(*FACT_PARTITIONS).unionByName(old_parts).select(partition_name()).distinct().collect()]
-        cur_t = cur.where(partition_name().isin(touched))
+        touched = partitions_of(upd.select(*FACT_PARTITIONS).unionByName(old_parts))
+        cur_t = cur.where(is_in(touched))
         old = cur_t.select(
             *FACT_KEYS,
             F.col("nro_reprocessamento").alias("_old_n"),
@@ -189,7 +238,7 @@ class FactTable:
             F.lit(run_id).alias("id_execucao"),
         )
         untouched_rows = cur_t.join(keys, list(FACT_KEYS), "left_anti")
-        self._publish(untouched_rows.unionByName(merged.select(*untouched_rows.columns)), touched)
+        self.publish(untouched_rows.unionByName(merged.select(*untouched_rows.columns)), touched)
 
     def prune(self, current: str) -> None:
         """Drop rows of other rule versions that were computed once and whose hearing has a ``current`` row.
@@ -200,9 +249,9 @@ class FactTable:
         newer = rows.where(F.col("versao_regra") == current).select(FACT_KEYS[0])
         once = (F.col("versao_regra") != current) & (F.col("nro_reprocessamento") == 1)
         gone = checkpoint_table(rows.where(once).join(newer, FACT_KEYS[0], "left_semi").select(*FACT_KEYS, "mes"), "superseded-rows")
-        touched = [r[0] for r in gone.select(partition_name()).distinct().collect()]
+        touched = partitions_of(gone)
         if touched:
-            self._publish(rows.where(partition_name().isin(touched)).join(gone, list(FACT_KEYS), "left_anti"), touched)
+            self.publish(rows.where(is_in(touched)).join(gone, list(FACT_KEYS), "left_anti"), touched)
 
     def replace_range(self, version: str, first: dt.date | None, last: dt.date | None, recomputed: DataFrame, run_id: str, now: dt.datetime) -> None:
         """Delete the version's rows whose hearing starts in [first, last] and insert ``recomputed``
@@ -214,13 +263,13 @@ class FactTable:
             in_range &= F.col("dt_audiencia") < F.lit(dt.datetime.combine(last + dt.timedelta(days=1), dt.time())).cast("timestamp_ntz")
         ts = F.lit(now).cast("timestamp")
         new = recomputed.where(in_range).withColumns({
-            "mes": F.date_format("dt_audiencia", "yyyy-MM"), "nro_reprocessamento": F.lit(1), "data_calculo": ts,
+            "mes": month_of_hearing(), "nro_reprocessamento": F.lit(1), "data_calculo": ts,
             "data_ult_reprocessamento": ts, "id_execucao": F.lit(run_id),
         })
         current = self.read().where(F.col("versao_regra") == version)
-        touched = [r[0] for r in current.where(in_range).select(partition_name()).union(new.select(partition_name())).distinct().collect()]
-        kept = current.where(partition_name().isin(touched) & ~in_range)
-        self._publish(kept.unionByName(new.select(*kept.columns)), touched)
+        touched = partitions_of(current.where(in_range).select(*FACT_PARTITIONS).union(new.select(*FACT_PARTITIONS)))
+        kept = current.where(is_in(touched) & ~in_range)
+        self.publish(kept.unionByName(new.select(*kept.columns)), touched)
 
 
 # ---- append-only run log -----------------------------------------------------------
@@ -272,15 +321,5 @@ METRIC_KEYS = ("id_execucao", "tipo_metrica")
 
 def upsert_metrics(spark: SparkSession, path: str, rows: DataFrame) -> DataFrame:
     """Keyed upsert of long-form metric rows by (run, metric); returns the table after it."""
-    path = path.rstrip("/")
-    if path_exists(spark, path):
-        spark.catalog.refreshByPath(path)
-        cur = spark.read.schema(rows.schema).parquet(path)
-        kept = cur.join(rows.select(*METRIC_KEYS), list(METRIC_KEYS), "left_anti")
-        out = kept.unionByName(rows)
-    else:
-        out = rows
-    staged = checkpoint_table(out, "metrics-staging")
-    staged.write.mode("overwrite").parquet(path)
-    spark.catalog.refreshByPath(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    kept = current_table(spark, path, rows.schema).join(rows.select(*METRIC_KEYS), list(METRIC_KEYS), "left_anti")
+    return replace_table(kept.unionByName(rows), path)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ..plans.hearings import ID, HearingRun, RunParams
 from ..sources.schemas import TABLES
-from ..sources.storage import _fs, checkpoint_table, path_exists
+from ..sources.storage import _fs, checkpoint_table, current_table, path_exists, replace_table
 from ..sources.tables import Sources
 
 RESULT_COLUMNS = (ID, "status", "regra", "limite_3du")
@@ -50,41 +50,30 @@ class StreamLoad:
     def checkpoint(self) -> str:
         return f"{self.root}/_checkpoint"
 
-    def _read_ids(self, path: str) -> DataFrame | None:
-        if not path_exists(self.spark, path):
-            return None
-        self.spark.catalog.refreshByPath(path)
-        return self.spark.read.parquet(path)
-
     def result(self) -> DataFrame:
-        df = self._read_ids(self.result_path)
-        if df is None:
-            schema = "id_processo_audiencia bigint, status string, regra string, limite_3du date"
+        schema = "id_processo_audiencia bigint, status string, regra string, limite_3du date"
+        if not path_exists(self.spark, self.result_path):
             return self.spark.createDataFrame([], schema)
-        return df.select(*RESULT_COLUMNS)
+        self.spark.catalog.refreshByPath(self.result_path)
+        return self.spark.read.schema(schema).parquet(self.result_path)
 
     def pending(self) -> DataFrame:
-        df = self._read_ids(self.pending_path)
-        if df is None:
-            return self.spark.createDataFrame([], "id_processo_audiencia bigint, limite_3du date, motivo string")
-        return df
+        """Hearings that arrived and have no label yet, as the last complete batch left them."""
+        return current_table(self.spark, self.pending_path, "id_processo_audiencia bigint, limite_3du date, motivo string")
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Classify arrived + pending hearings; append closed ones once, keep all others pending.
 
-        Also hearings that are not eligible yet stay pending: a later run date can make them so.
+        Also hearings that are not eligible yet stay pending: a later run date can make them so. The old
+        pending table stays current until the new one is complete, and a batch that was stopped comes
+        again, so no hearing is lost wherever the work stops.
         """
-        arrived = batch.select(ID)
-        prev = self.pending().select(ID)
-        todo = checkpoint_table(arrived.unionByName(prev).distinct(), "stream-todo")
+        todo = checkpoint_table(batch.select(ID).unionByName(self.pending().select(ID)).distinct(), "stream-todo")
         run = HearingRun(self.src, self.params, anchor_ids=todo)
-        done = self.result().select(ID)
-        labelled = run.published_v2.select(*RESULT_COLUMNS).join(done, ID, "left_anti")
-        labelled = checkpoint_table(labelled, "stream-labelled")
-        labelled.write.mode("append").parquet(self.result_path)
+        labelled = run.published_v2.select(*RESULT_COLUMNS).join(self.result().select(ID), ID, "left_anti")
+        checkpoint_table(labelled, "stream-labelled").write.mode("append").parquet(self.result_path)
         left = todo.join(self.result().select(ID), ID, "left_anti").join(run.held_back, ID, "left")
-        still = checkpoint_table(left.select(*self.pending().columns), "stream-pending")
-        still.write.mode("overwrite").parquet(self.pending_path)
+        replace_table(left.select(ID, "limite_3du", "motivo"), self.pending_path)
 
     def run(self, max_files_per_trigger: int | None = None) -> DataFrame:
         """Consume every available hearing file, look at pending hearings again, and return the result table."""

@@ -18,6 +18,7 @@ _ARROW = {
     T.LongType: pa.int64(),
     T.IntegerType: pa.int32(),
     T.StringType: pa.string(),
+    T.BooleanType: pa.bool_(),
     T.TimestampNTZType: pa.timestamp("us"),
     T.TimestampType: pa.timestamp("us", tz="UTC"),
 }

@@ -150,8 +150,8 @@ def test_pruning_keeps_a_row_of_every_hearing(spark, tmp_path):
     make = lambda *rows: spark.createDataFrame([row(*r) for r in rows], "struct<" + ",".join(f"{n}:{schema[n].dataType.simpleString()}" for n in names) + ">")
     table.upsert(make((1, "1.0"), (2, "1.0"), (3, "1.0"), (1, "2.0"), (2, "2.0")), "first", now)
     table.upsert(make((2, "1.0")), "again", now)
-    before = table.read()
+    files = table.read().inputFiles()
     for _ in range(2):
         table.prune("2.0")
         assert sorted((r[ID], r["versao_regra"]) for r in table.read().collect()) == [(1, "2.0"), (2, "1.0"), (2, "2.0"), (3, "1.0")]
-    assert before.count() == 5  # a reader of the old snapshot is not disturbed
+    assert spark.read.parquet(*files).count() == 5  # a query that reads the old files is not disturbed
