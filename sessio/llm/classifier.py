@@ -80,7 +80,9 @@ def fit(texts: list[str], labels: list[int]) -> np.ndarray:
 def learn_quality(docs: DataFrame, labels: DataFrame, most: int = MOST_EXAMPLES) -> np.ndarray:
     """Weights from ``labels`` (doc_id, quality 0 or 1), at most ``most`` of them in pseudo-random order.
 
-    Other or missing labels are left out. The sample is bounded, so one task learns from it.
+    Other or missing labels are left out, and a document labelled twice has the better label. All tasks search the
+    documents for the sample; only the sample, which is bounded, goes to the one task that learns. A label whose
+    document comes several times has as many examples. Without examples every text gets the score 0.5.
     """
     chosen = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.max("quality").alias("quality"))
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
@@ -88,11 +90,13 @@ def learn_quality(docs: DataFrame, labels: DataFrame, most: int = MOST_EXAMPLES)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = sorted((r["doc_id"], r["text"] or "", r["quality"]) for batch in batches for r in batch.to_pylist())
+        if not rows:
+            return
         weights = fit([text for _, text, _ in rows], [label for *_, label in rows])
         yield pa.record_batch([pa.array([weights.astype("<f4").tobytes()])], ["weights"])
 
-    learned = examples.select("doc_id", "text", "quality").coalesce(1).mapInArrow(learn, "weights binary").collect()
-    return np.frombuffer(learned[0]["weights"], "<f4").astype(float)
+    learned = examples.select("doc_id", "text", "quality").repartition(1).mapInArrow(learn, "weights binary").collect()
+    return np.frombuffer(learned[0]["weights"], "<f4").astype(float) if learned else np.zeros((1 << BITS) + 1)
 
 
 def score_quality(docs: DataFrame, weights: np.ndarray, least: float = 0.3) -> DataFrame:

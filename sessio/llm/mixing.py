@@ -104,18 +104,18 @@ def _targets(sources: DataFrame, max_repeats: int) -> DataFrame:
     level = (F.sum("source_size").over(everything) - F.coalesce(F.sum("_limit").over(by_limit.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))) / F.sum("_weight").over(by_limit.rowsBetween(0, Window.unboundedFollowing))
     return (
         sources.withColumn("_parts", segments)
-        .withColumns({"_weight": area(F.col("_parts")), "segments": summed, "_limit": F.lit(float(max_repeats)) * F.col("source_size")})
+        .withColumns({"_weight": area(F.col("_parts")), "_segments": summed, "_limit": F.lit(float(max_repeats)) * F.col("source_size")})
         .withColumn("_level", level)
         .withColumn("_shared", F.max(F.when(F.col("_limit") / F.col("_weight") >= F.col("_level"), F.col("_level"))).over(everything))
         .withColumn("target", F.least(F.col("_limit"), F.col("_shared") * F.col("_weight")))
-        .select("_source", "source_size", "target", "segments", F.col("_weight").alias("_area"))
+        .select("_source", "source_size", "target", "_segments", F.col("_weight").alias("_area"))
     )
 
 
 def _time_of(share: Column) -> Column:
     """Training time at which a source has met this share of its demand: the inverse of the integral."""
     demand = share * F.col("_area")
-    at = F.element_at(F.filter("segments", lambda s: (s["before"] <= demand) & (s["span"] > 0)), -1)
+    at = F.element_at(F.filter("_segments", lambda s: (s["before"] <= demand) & (s["span"] > 0)), -1)
     rest = demand - at["before"]
     slope = (at["last"] - at["first"]) / at["span"]
     root = at["first"] + F.sqrt(F.greatest(at["first"] * at["first"] + 2 * slope * rest, F.lit(0.0)))

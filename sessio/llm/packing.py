@@ -35,6 +35,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: White space beyond ASCII; a text that has it is encoded as a whole.
 OTHER_SPACE = re.compile(r"[\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 END_OF_DOCUMENT = 0
+#: A text with more white space than this in a row is left to the full tokenizer; the quick one runs out of stack.
+LONGEST_GAP = 10_000
 #: Pieces of one length that are ranked in one task.
 ROWS_PER_RANGE = 5_000
 PIECE = "piece int, start long, length long, ids_crc32 long"
@@ -73,7 +75,7 @@ def encode_texts(texts: pa.Array, ranks: str) -> Iterator[np.ndarray]:
     """Token ids of each text.
 
     A word with the white space before it has the same tokens wherever it stands, so each distinct one
-    is encoded once. A text that contains an added token is left to the full tokenizer.
+    is encoded once. A text that contains an added token or very long white space is left to the full tokenizer.
     """
     encode = encoder(ranks)
     words = find_words(texts)
@@ -89,9 +91,12 @@ def encode_texts(texts: pa.Array, ranks: str) -> Iterator[np.ndarray]:
     whole = data.tobytes()
     added = [token for token in added_tokens(ranks) if token in whole]
     known = [encode(whole[begin[i] : words.end[i]].decode()) for i in plain[one]]
-    others = np.flatnonzero(kind == 3)
+    tail = bounds[1:] - np.where(words.count > 0, np.append(words.end, 0)[first[1:] - 1], bounds[:-1])
+    wide = tail > LONGEST_GAP
+    wide[row[gap > LONGEST_GAP]] = True
+    others = np.flatnonzero((kind == 3) & ~wide[row])
     known += [encode(whole[begin[i] : words.end[i]].decode()) for i in others]
-    entry = np.empty(len(row), np.int64)
+    entry = np.zeros(len(row), np.int64)
     entry[plain], entry[others] = which, len(one) + np.arange(len(others))
     size = np.fromiter(map(len, known), np.int64, len(known))
     flat = np.fromiter((i for ids in known for i in ids), np.uint32, int(size.sum()))
@@ -99,7 +104,7 @@ def encode_texts(texts: pa.Array, ranks: str) -> Iterator[np.ndarray]:
     for k in range(len(texts)):
         text = whole[bounds[k] : bounds[k + 1]]
         mine = entry[first[k] : first[k + 1]]
-        if any(token in text for token in added):
+        if wide[k] or any(token in text for token in added):
             yield np.array(full_tokenizer(ranks).encode(text.decode(), add_special_tokens=False).ids, np.uint32)
             continue
         if not text.isascii() and OTHER_SPACE.search(text.decode()):
@@ -111,33 +116,37 @@ def encode_texts(texts: pa.Array, ranks: str) -> Iterator[np.ndarray]:
         yield np.concatenate([ids, np.array(encode(rest.decode()), np.uint32)]) if rest else ids
 
 
-def cut_documents(docs: DataFrame, ranks: str, capacity: int = 2048, keep_ids: bool = False) -> DataFrame:
+def cut_documents(docs: DataFrame, ranks: str, capacity: int = 2048, keep_ids: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """Token pieces of every document: its ids and one end mark, cut where they exceed ``capacity``.
 
     All pieces of a document but the first are full. ``ranks`` is the file of BPE ranks, beside the
     tokenizer's JSON file of the same name; every executor can open both. Result: doc_id, piece, start (ids of the document before it), length, ids_crc32
     (of its ids as little-endian 32-bit numbers) and with ``keep_ids`` also ids. An empty or null text
-    is an end mark alone; repeated rows are cut each for itself.
+    is an end mark alone; repeated rows are cut each for itself. Columns in ``keep`` are repeated for every piece.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, most=16 << 20):
-                rows = []
-                for doc_id, ids in zip(part.column("doc_id").to_pylist(), encode_texts(part.column("text"), ranks), strict=True):
+                rows, source = [], []
+                for place, (doc_id, ids) in enumerate(zip(part.column("doc_id").to_pylist(), encode_texts(part.column("text"), ranks), strict=True)):
                     ids = np.append(ids, END_OF_DOCUMENT).astype("<u4")
                     start = 0
                     for piece in range(math.ceil(len(ids) / capacity)):
                         end = start + ((len(ids) - 1) % capacity + 1 if not piece else capacity)
                         own = ids[start:end]
                         rows.append((doc_id, piece, start, end - start, zlib.crc32(own.tobytes()), *([own] if keep_ids else [])))
+                        source.append(place)
                         start = end
                 columns = list(zip(*rows, strict=True))
                 kinds = [part.schema.field("doc_id").type, pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32())]
-                yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, kinds, strict=False)], ["doc_id", "piece", "start", "length", "ids_crc32", "ids"][: len(columns)])
+                found = [pa.array(c, t) for c, t in zip(columns, kinds, strict=False)]
+                names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"][: len(found)]
+                yield pa.record_batch([*found, *(part.column(name).take(pa.array(source)) for name in keep)], [*names, *keep])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(cut, f"doc_id {kind}, {PIECE}" + ", ids array<int>" * keep_ids)
+    kept = "".join(f", {name} {docs.schema[name].dataType.simpleString()}" for name in keep)
+    return docs.select("doc_id", "text", *keep).mapInArrow(cut, f"doc_id {kind}, {PIECE}" + ", ids array<int>" * keep_ids + kept)
 
 
 def plan_sequences(counts: dict[int, int], capacity: int) -> np.ndarray:
@@ -195,37 +204,62 @@ def plan_sequences(counts: dict[int, int], capacity: int) -> np.ndarray:
     return np.array(sorted(places), np.int64).reshape(-1, 4)
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
+def sequences_in(plan: np.ndarray, counts: dict[int, int]) -> int:
+    """How many sequences a plan for ``counts`` fills."""
+    last = np.append(plan[1:, 0] != plan[:-1, 0], True)
+    end = np.where(last, [counts[length] for length in plan[:, 0].tolist()], np.append(plan[1:, 1], 0))
+    return int((plan[:, 2] + end - plan[:, 1]).max(initial=0))
+
+
+def pack_pieces(pieces: DataFrame, capacity: int = 2048, stretch: str | None = None) -> DataFrame:
     """Add sequence_id and offset to every piece; offsets of a sequence have no gaps.
 
     ``pieces`` is read three times and should be a written table. It has doc_id, piece and length (1
-    to ``capacity``). No pieces give no rows.
+    to ``capacity``). ``stretch`` names a column of small whole numbers: only pieces of one stretch share a
+    sequence, and sequences are numbered in the order of stretches. Columns sequence_id and offset are replaced. No pieces
+    give no rows.
     """
-    counts = {row["length"]: row["count"] for row in pieces.groupBy("length").count().collect()}
-    plan = plan_sequences(counts, capacity)
-    ranges = F.array(*[F.lit(counts.get(length, 0) // ROWS_PER_RANGE + 1).cast("long") for length in range(capacity + 1)])
-    salted = pieces.withColumn("_order", F.xxhash64("doc_id", "piece")).withColumn("_range", F.pmod("_order", ranges[F.col("length").cast("int")]))
-    earlier = Window.partitionBy("length").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    before = salted.groupBy("length", "_range").count().select("length", "_range", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_before"))
-    within = Window.partitionBy("length", "_range").orderBy("_order", "doc_id", "piece")
-    ranked = salted.join(before, ["length", "_range"]).withColumn("_rank", F.col("_before") + F.row_number().over(within) - 1)
+    pieces = pieces.drop("sequence_id", "offset")
+    group = (F.col(stretch) if stretch else F.lit(0)).cast("long")
+    slot = group * (capacity + 1) + F.col("length")
+    counts: dict[int, dict[int, int]] = {}
+    # At most one row for each length of a stretch.
+    for row in pieces.groupBy(group.alias("_stretch"), "length").count().collect():
+        counts.setdefault(row["_stretch"], {})[row["length"]] = row["count"]
+    plans, opened = [np.empty((0, 4), np.int64)], 0
+    for number in sorted(counts):
+        part = plan_sequences(counts[number], capacity)
+        plans.append(part + np.array([number * (capacity + 1), 0, opened, 0]))
+        opened += sequences_in(part, counts[number])
+    plan = np.concatenate(plans)
+    salted = pieces.withColumns({"_slot": slot, "_order": F.xxhash64("doc_id", "piece")})
+    total = pieces.sparkSession.createDataFrame([(s * (capacity + 1) + length, n // ROWS_PER_RANGE + 1) for s, own in counts.items() for length, n in own.items()], "_slot long, _ranges long")
+    salted = salted.join(F.broadcast(total), "_slot").withColumn("_range", F.pmod("_order", "_ranges"))
+    earlier = Window.partitionBy("_slot").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    before = salted.groupBy("_slot", "_range").count().select("_slot", "_range", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_before"))
+    within = Window.partitionBy("_slot", "_range").orderBy("_order", "doc_id", "piece")
+    ranked = salted.join(before, ["_slot", "_range"]).withColumn("_rank", F.col("_before") + F.row_number().over(within) - 1)
     keys, names = (plan[:, 0] << 40) + plan[:, 1], pieces.columns
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rank = batch.column("_rank").to_numpy()
-            row = plan[np.searchsorted(keys, (batch.column("length").to_numpy() << 40) + rank, "right") - 1]
+            row = plan[np.searchsorted(keys, (batch.column("_slot").to_numpy() << 40) + rank, "right") - 1]
             kept = batch.select(names)
             yield pa.record_batch([*kept.columns, pa.array(row[:, 2] + rank - row[:, 1]), pa.array(row[:, 3])], [*kept.schema.names, "sequence_id", "offset"])
 
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    return ranked.select(*pieces.columns, "_rank").mapInArrow(find, f"{columns}, sequence_id long, offset long")
+    return ranked.select(*pieces.columns, "_slot", "_rank").mapInArrow(find, f"{columns}, sequence_id long, offset long")
 
 
-def pack(docs: DataFrame, ranks: str | None = None, capacity: int = 2048) -> DataFrame:
-    """Cut ``docs`` (doc_id, text) into pieces and pack them; the default ranks are in TOKENIZER_DIR."""
+def pack(docs: DataFrame, ranks: str | None = None, capacity: int = 2048, stretch: str | None = None) -> DataFrame:
+    """Cut ``docs`` (doc_id, text) into pieces and pack them; the default ranks are in TOKENIZER_DIR.
+
+    With ``stretch``, a column of small whole numbers, sequences follow its order.
+    """
     ranks = ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return pack_pieces(checkpoint_table(cut_documents(docs, ranks, capacity), "token-pieces"), capacity)
+    keep = (stretch,) if stretch else ()
+    return pack_pieces(checkpoint_table(cut_documents(docs, ranks, capacity, keep=keep), "token-pieces"), capacity, stretch)
 
 
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..sources.storage import checkpoint_table
 from .words import Words, find_words, mix, slices, span_hashes, windows
 
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
@@ -138,7 +139,12 @@ def judge_quality(docs: DataFrame, least: float = 0.5) -> DataFrame:
     quality (posterior probability of a good text) and kept (quality at least ``least`` and not
     base_failed). Columns of these names are replaced. Null and empty texts have no words and fail.
     """
-    counted = count_text(docs.drop("base_failed", "quality", "kept")).withColumn("_votes", F.when(F.col("n_words") > 0, votes()))
+    return judge_counts(count_text(docs.drop("base_failed", "quality", "kept")), least)
+
+
+def judge_counts(counted: DataFrame, least: float = 0.5) -> DataFrame:
+    """``judge_quality`` for rows that have their COUNTS already; they are read twice."""
+    counted = counted.withColumn("_votes", F.when(F.col("n_words") > 0, votes()))
     seen = counted.where("n_words >= 50").groupBy("_votes").count().collect()
     quality = F.array(*[F.lit(float(p)) for p in estimate({row["_votes"]: row["count"] for row in seen})])
     return (
@@ -151,4 +157,5 @@ def judge_quality(docs: DataFrame, least: float = 0.5) -> DataFrame:
 
 def rate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, quality and verdict of every document."""
-    return judge_quality(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")).drop("text")
+    counted = count_text(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text"))
+    return judge_counts(checkpoint_table(counted.drop("text"), "text-counts"))

@@ -6,6 +6,7 @@ and carriage return. Every function covers whole texts; a null text has no words
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,6 +21,9 @@ LOWER[ord("A") : ord("Z") + 1] += 32
 
 #: Bytes hashed at a time, so that the working arrays stay in the processor's cache.
 BLOCK = 1 << 18
+#: Spans from this length on get a cryptographic hash: sums of powers modulo 2**64 are equal for some well-known
+#: long texts, such as Thue-Morse strings of 1,024 letters.
+LONG = 256
 
 
 class Powers:
@@ -118,7 +122,10 @@ def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndar
         np.cumsum((data[at : at + n].astype(np.uint64) + np.uint64(1)) * up[:n], out=sums[1:])
         out[i:j] = (sums[end[i:j] - at] - sums[start[i:j] - at]) * down[start[i:j] - at]
         i = j
-    return mix(out)
+    out = mix(out)
+    for i in np.flatnonzero(end - start >= LONG):
+        out[i] = int.from_bytes(hashlib.blake2b(data[start[i] : end[i]].tobytes(), digest_size=8).digest())
+    return out
 
 
 def windows(values: np.ndarray, width: int, powers: Powers = WORDS) -> np.ndarray:

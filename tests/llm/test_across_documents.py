@@ -29,6 +29,10 @@ def documents():
             text[chance.integers(len(text))] = chance.choice(vocabulary)
         rows.append((i, " ".join(text).replace(" ", "\n" if i % 3 else "  ", 2)))
     rows += [(70, base[3][:400] + " " + " ".join(chance.choice(vocabulary, 80))), (71, " ".join(["again"] * 130)), (72, " ".join(["again"] * 70)), (73, None), (74, ""), (75, " \n"), (2, base[2])]
+    # Long words that have equal polynomial hashes, though they differ.
+    bits = [bin(i).count("1") % 2 for i in range(2048)]
+    one, other = ("".join("ab"[b ^ k] for b in bits) for k in (0, 1))
+    rows += [(80, f"{base[2]} {one} {base[3]}"), (81, f"{base[4]} {other} {base[1]}"), (82, one), (83, other)]
     return rows
 
 
@@ -142,6 +146,25 @@ def test_mix_meets_targets(spark):
     assert np.mean([p < 0.5 for r in by_source["s1"] for p in r["positions"]]) < 0.45
 
 
+def test_packing_keeps_the_training_order(spark):
+    chance = np.random.default_rng(4)
+    text = lambda: " ".join(chance.choice(["one", "two", "three", "four"], chance.integers(20, 90)))
+    docs = spark.createDataFrame([(i, text(), f"s{i % 3}", "clashing name") for i in range(3000)], "doc_id long, text string, source string, segments string")
+    mixed = corpus_pipeline.checkpoint_table(corpus_pipeline.mix_by_source(spark, docs, ""), "test")
+    packed = corpus_pipeline.pack_sequences(spark, mixed, "").collect()
+    last = max(r["sequence_id"] for r in packed)
+    early = [np.mean([r["sequence_id"] < last / 2 for r in packed if r["doc_id"] % 3 == source]) for source in range(3)]
+    # The first source's weight falls from 6 to 4 during training, the third one's grows from 0.5 to 1.5.
+    assert early[0] > 0.52 > early[1] and early[2] < 0.45
+    stretches = corpus_pipeline.in_stretches(mixed).groupBy("stretch").count().collect()
+    assert len(stretches) == 64 and max(r["count"] for r in stretches) - min(r["count"] for r in stretches) <= 1
+
+
+def test_pipeline_of_an_empty_table(spark, tmp_path):
+    spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long").write.parquet(str(tmp_path / "documents.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
 def test_urls_are_judged_as_lists_stood(spark):
     captures = spark.createDataFrame([
         (1, "http://user@A.Example.com:80/x", "2024-01-15"), (2, "http://a.example.com/x", "2024-02-15"), (3, "http://a.example.com", "2024-03-15"),
