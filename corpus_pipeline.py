@@ -3,17 +3,24 @@
 Each stage gets the rows that the one before kept and returns the columns of documents; the last one
 returns the place of every piece of text in the training sequences. ``run`` writes each result to the
 shared folder of the session before the next stage reads it.
+
+Null and empty texts fall to the quality rules, and repeated rows to exact deduplication. Empty tables pass
+through all stages.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sessio.llm import exact, mixing, near, packing, quality_rules
 from sessio.sources.storage import checkpoint_table
 
 
+#: Successive parts of training whose documents may share sequences.
+STRETCHES = 64
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
     return quality_rules.judge_quality(docs).where("kept").select(docs.columns)
@@ -35,9 +42,23 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
     return mixing.in_training_order(mixing.mix_sources(docs)).select(docs.columns)
 
 
+def in_stretches(docs: DataFrame, n: int = STRETCHES) -> DataFrame:
+    """Rows of a table that was written in order, with ``stretch``: which of ``n`` equal parts each lies in.
+
+    The order is that of the table's files and of the rows in them.
+    """
+    file = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).cast("long")
+    placed = docs.select("*", file.alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    files = placed.groupBy("_file").agg(F.count("*").alias("_n"))
+    everything = Window.orderBy("_file")
+    before = files.select("_file", (F.sum("_n").over(everything) - F.col("_n")).alias("_before"), F.sum("_n").over(everything.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_total"))
+    part = F.floor((F.col("_before") + F.col("_row")) * n / F.col("_total")).cast("int")
+    return placed.join(F.broadcast(before), "_file").select(*docs.columns, part.alias("stretch"))
+
+
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pack the mix into sequences of 2048 tokens."""
-    return packing.pack(docs)
+    """Pack the mix into sequences of 2048 tokens that follow the order of ``docs``, a written table."""
+    return packing.pack(in_stretches(docs.select("doc_id", "text")), stretch="stretch").drop("stretch")
 
 
 STAGES = [
