@@ -72,6 +72,17 @@ def window_flags_by_day(
     flags: dict[str, tuple[Sequence[str], TimeWindow]],
 ) -> DataFrame:
     """``window_flags`` for evidence that ``evidence_by_day`` has reduced already."""
+    return with_window_flags(anchors, id_col, key, days_of_evidence, flags).select(id_col, *flags)
+
+
+def with_window_flags(
+    anchors: DataFrame,
+    id_col: str,
+    key: str,
+    days_of_evidence: DataFrame,
+    flags: dict[str, tuple[Sequence[str], TimeWindow]],
+) -> DataFrame:
+    """The anchors with all their columns and the flags of ``window_flags_by_day``."""
     windows = {w for _, w in flags.values()}
     lo_day = F.least(*[F.to_date(w.lo) for w in windows]) if len(windows) > 1 else F.to_date(next(iter(windows)).lo)
     hi_day = F.greatest(*[F.to_date(w.hi) for w in windows]) if len(windows) > 1 else F.to_date(next(iter(windows)).hi)
@@ -100,8 +111,8 @@ def window_flags_by_day(
         F.max(F.col("kind").isin(*kinds) & inside(w)).alias(name) for name, (kinds, w) in flags.items()
     ]
     found = joined.groupBy(id_col).agg(*aggs)
-    out = anchors.select(id_col).join(found, id_col, "left")
-    return out.select(id_col, *[F.coalesce(F.col(n), F.lit(False)).alias(n) for n in flags])
+    out = anchors.join(found, id_col, "left")
+    return out.select(*anchors.columns, *[F.coalesce(F.col(n), F.lit(False)).alias(n) for n in flags])
 
 
 def first_after(

@@ -42,7 +42,7 @@ from ..functions.expressions import (
 )
 from ..operators.calendar import court_scopes, nth_business_day
 from ..operators.rules import Rule, apply_rules, v2_rules
-from ..operators.temporal import TimeWindow, all_after, evidence_by_day, first_after, window_flags, window_flags_by_day
+from ..operators.temporal import TimeWindow, all_after, evidence_by_day, first_after, window_flags, with_window_flags
 from ..sources.schemas import FLAG_COLUMNS
 from ..sources.storage import checkpoint_table
 from ..sources.tables import Sources
@@ -298,30 +298,31 @@ class HearingRun:
     @cached_property
     def deadlines(self) -> DataFrame:
         """(id, id_orgao_julgador, limite_3du) for every v2 anchor."""
-        a = self.population.select(ID, "id_orgao_julgador", "id_municipio", F.to_date("dt_inicio").alias("d"))
-        lim = nth_business_day(
-            a, self.src.table(self.p.calendar),
+        return self.anchors.select(ID, "id_orgao_julgador", "limite_3du")
+
+    @cached_property
+    def anchors(self) -> DataFrame:
+        """v2 anchors with their deadline and windows: W = [d, L 23:59:59], B = (t, L 00:00].
+
+        Deadlines are found for each court, municipality and day, and join the hearings once.
+        """
+        a = self.population.withColumn("_d", F.to_date("dt_inicio"))
+        days = nth_business_day(
+            a.select(ID, "id_orgao_julgador", "id_municipio", F.col("_d").alias("d")), self.src.table(self.p.calendar),
             n=self.p.n_business, horizon=self.p.horizon, state=self.p.state, wrap_new_year=self.p.wrap_new_year,
-        )
-        lim = lim.select(
+        ).select(
             F.col("id_orgao_julgador").alias("l_org"), F.col("id_municipio").alias("l_muni"),
             F.col("d").alias("l_d"), F.col("limite").alias("limite_3du"),
         )
         on = (
             (F.col("id_orgao_julgador") == F.col("l_org"))
             & F.col("id_municipio").eqNullSafe(F.col("l_muni"))
-            & (F.col("d") == F.col("l_d"))
+            & (F.col("_d") == F.col("l_d"))
         )
-        return a.join(lim, on, "left").select(ID, "id_orgao_julgador", "limite_3du")
-
-    @cached_property
-    def anchors(self) -> DataFrame:
-        """v2 anchors with their windows: W = [d, L 23:59:59], B = (t, L 00:00]."""
-        a = self.population.join(self.deadlines.drop("id_orgao_julgador"), ID)
         lim = as_ntz(F.col("limite_3du"))
-        return a.select(
-            *[F.col(c) for c in a.columns],
-            as_ntz(F.to_date("dt_inicio")).alias("w_lo"),
+        return a.join(days, on, "left").select(
+            *self.population.columns, "limite_3du",
+            as_ntz(F.col("_d")).alias("w_lo"),
             plus_seconds(lim, 86_399).alias("w_hi"),
             F.col("dt_inicio").alias("b_lo"),
             lim.alias("b_hi"),
@@ -372,8 +373,13 @@ class HearingRun:
             parts.append(booked.select(CASE, F.col("dt_marcacao").alias("ts"), _kind_of("id_tipo_audiencia", wanted).alias("kind")))
         return parts
 
-    def window_signals(self, *names: str, docket: DataFrame | None = None) -> DataFrame:
-        """Per anchor the named WINDOW_SIGNALS (default: all), reading only the sources they need.
+    def window_signals(self, *names: str) -> DataFrame:
+        """Per anchor the named WINDOW_SIGNALS (default: all), reading only the sources they need."""
+        names = names or tuple(WINDOW_SIGNALS)
+        return self._with_signals(*names).select(ID, *names)
+
+    def _with_signals(self, *names: str, docket: DataFrame | None = None) -> DataFrame:
+        """``window_signals`` beside all columns of the anchors.
 
         ``docket`` is docket evidence by case and day, if it is there already.
         """
@@ -382,20 +388,20 @@ class HearingRun:
         days = [evidence_by_day(reduce(DataFrame.unionByName, rows), CASE, "ts", "kind")] if (rows := self._other_evidence(kinds)) else []
         if kinds & DOCKET_KINDS.keys():
             days.append(self.docket_days(kinds) if docket is None else docket)
-        return window_flags_by_day(self.anchors, ID, CASE, reduce(DataFrame.unionByName, days), flags)
+        return with_window_flags(self.anchors, ID, CASE, reduce(DataFrame.unionByName, days), flags)
 
-    def later_verdict(self, docket: DataFrame | None = None) -> DataFrame:
+    def later_verdict(self) -> DataFrame:
         """Per anchor: a verdict event of the case strictly after the start (no upper bound)."""
-        v = self.docket_days(("verdict", "verdict473")) if docket is None else docket.where(F.col("kind") != "jur")
-        last = v.groupBy(CASE).agg(
-            F.max("last_ts").alias("last_any"),
-            F.max(F.when(F.col("kind") == "verdict", F.col("last_ts"))).alias("last_no473"),
+        return self._with_later_verdict(self.population, self.docket_days(("verdict", "verdict473"))).select(ID, "later_verdict", "later_verdict_no473")
+
+    def _with_later_verdict(self, anchors: DataFrame, docket: DataFrame) -> DataFrame:
+        """The anchors with all their columns and whether a verdict came after their start."""
+        last = docket.where(F.col("kind") != "jur").groupBy(CASE).agg(
+            F.max("last_ts").alias("_last"), F.max(F.when(F.col("kind") == "verdict", F.col("last_ts"))).alias("_last_no473")
         )
-        a = self.population.select(ID, CASE, "dt_inicio").join(last, CASE, "left")
-        return a.select(
-            ID,
-            F.coalesce(F.col("last_any") > F.col("dt_inicio"), F.lit(False)).alias("later_verdict"),
-            F.coalesce(F.col("last_no473") > F.col("dt_inicio"), F.lit(False)).alias("later_verdict_no473"),
+        after = lambda name: F.coalesce(F.col(name) > F.col("dt_inicio"), F.lit(False))
+        return anchors.join(last, CASE, "left").select(
+            *anchors.columns, after("_last").alias("later_verdict"), after("_last_no473").alias("later_verdict_no473")
         )
 
     @cached_property
@@ -428,17 +434,14 @@ class HearingRun:
     @cached_property
     def signals(self) -> DataFrame:
         """Anchors with every signal the rules read, no signal NULL."""
-        return self._combined(self.window_signals(docket=self.docket)).join(self.later_verdict(self.docket), ID)
+        return self._with_later_verdict(self._combined(self._with_signals(docket=self.docket)), self.docket)
 
     def _combined(self, windows: DataFrame) -> DataFrame:
-        """Anchors with the signals of all windows and what follows from them and the next booking."""
+        """``windows``, anchors with the signals of all windows, and what follows from them and the next booking."""
         nb = self.next_booking_rec.select(
             ID, F.col("nxt.id_tipo_audiencia").alias("next_type"), F.col("n_after")
         )
-        a = (
-            self.anchors.join(windows, ID)
-            .join(nb, ID, "left")
-        )
+        a = windows.join(nb, ID, "left")
         cat = category("id_tipo_audiencia")
         next_cat = category("next_type")
         return a.select(
@@ -456,7 +459,7 @@ class HearingRun:
     @cached_property
     def fact_flags(self) -> DataFrame:
         """The nine stored flags per anchor."""
-        return self._combined(self.window_signals()).select(ID, *fact_flag_columns())
+        return self._combined(self._with_signals()).select(ID, *fact_flag_columns())
 
     @cached_property
     def decided(self) -> DataFrame:
