@@ -26,7 +26,7 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Columns of a letter-count vector: one for each of a to z, and six for all other letters.
 WIDTH = 32
 COLUMN = np.array([b - 97 if 97 <= b < 123 else 26 + b % 6 for b in range(256)])
-#: Words that the cells are fitted on at most, words of a cell, and of a leaf inside it.
+#: Words that the cells are fitted on, about and at most, words of a cell, and of a leaf inside it.
 MOST_SAMPLED, WORDS_PER_CELL, WORDS_PER_LEAF = 200_000, 4_000, 200
 #: Numbers compared at a time.
 BLOCK = 4 << 20
@@ -158,7 +158,8 @@ def group_variants(words: DataFrame, least_length: int = 5, least_count: int = 3
     used = words.where(F.length("word") >= least_length).groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") >= least_count)
     used = checkpoint_table(used, "frequent-words")
     total = used.count()
-    sample = used.select("word").orderBy(F.xxhash64("word"), "word").limit(MOST_SAMPLED).toPandas()["word"]
+    share = min(1.0, MOST_SAMPLED / max(1, total))
+    sample = used.select("word").where(F.pmod(F.xxhash64("word"), F.lit(1 << 30)) < int(share * (1 << 30))).toPandas()["word"]
     most = max(1, WORDS_PER_CELL * len(sample) // max(1, total))
     cells = {length: build(counts, most) for length, (_, counts, _) in by_length([word.encode("latin-1") for word in sample]).items()}
     unseen = build(np.empty((0, WIDTH), np.int16), 1)
