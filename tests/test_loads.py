@@ -11,6 +11,7 @@ from sessio.plans.load import LoadTarget, fact_rows, replace_range_reload, run_l
 from sessio.plans.hearings import HearingRun, RunParams
 from sessio.sources.storage import DuplicateKeyError, FactTable, RunLog, run_row
 from sessio.sources.tables import Sources
+from sessio.streaming import stream_load
 from sessio.streaming.stream_load import StreamLoad
 
 NOW = dt.datetime(2026, 1, 10, tzinfo=dt.timezone.utc)
@@ -105,6 +106,25 @@ def test_stream_equals_batch(spark, small, tmp_path):
     assert load.pending().where("motivo is not null").count() == held
 
 
+def test_stream_stopped_while_it_writes_pending_hearings_loses_none(spark, small, tmp_path, monkeypatch):
+    root = str(tmp_path / "stopped")
+    StreamLoad(spark, small, root, dt.date(2025, 6, 30)).run()
+    waiting = {r[0] for r in StreamLoad(spark, small, root).pending().select("id_processo_audiencia").collect()}
+
+    def stop(df, path):
+        df.limit(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{path}/99999999999999999999")
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        patched.setattr(stream_load, "replace_table", stop)
+        with pytest.raises(KeyboardInterrupt):
+            StreamLoad(spark, small, root).run()
+    assert {r[0] for r in StreamLoad(spark, small, root).pending().select("id_processo_audiencia").collect()} == waiting
+    got = StreamLoad(spark, small, root).run()
+    want = _published(spark, small).select("id_processo_audiencia", "status", "regra", "limite_3du")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
 def test_stream_restarted_at_a_later_date_equals_that_dates_batch(spark, small, tmp_path):
     root = str(tmp_path / "later")
     StreamLoad(spark, small, root, dt.date(2025, 6, 30)).run()
