@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sessio.llm import exact, mixing, near, packing, quality_rules
+from sessio.llm import exact, groups, mixing, near, packing, quality_rules
 from sessio.sources.storage import checkpoint_table
 
 
@@ -33,8 +33,8 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near copies, the one with the least doc_id."""
-    kept = near.find_near_copies(docs).where("kept").select(F.col("doc_id").alias("_kept"))
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
+    found = near.find_near_copies(docs).groupBy("doc_id").agg(F.bool_or("kept").alias("kept"))
+    return groups.without(docs, "doc_id", checkpoint_table(found.where("not kept").select("doc_id"), "near-copies"))
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

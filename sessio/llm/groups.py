@@ -11,6 +11,32 @@ from pyspark.sql import functions as F
 
 from ..sources.storage import checkpoint_table
 
+#: Bits that note which values are listed. At 64 bits a row, the table of them never has over 2**20 rows.
+BITS = 1 << 26
+
+
+def mark_listed(rows: DataFrame, column: str, listed: DataFrame) -> DataFrame:
+    """``rows`` with ``_listed``: false only where the value of ``column`` is surely not in ``listed``.
+
+    ``listed`` has one column of the same type. Each of its values sets one of a fixed number of bits, which are
+    broadcast, so ``rows`` isn't shuffled. Some other values have the same bits, more of them the longer the
+    list, so a join of the marked rows must follow.
+    """
+    place = F.pmod(F.xxhash64(column), F.lit(BITS))
+    bits = listed.select(F.pmod(F.xxhash64(listed.columns[0]), F.lit(BITS)).alias("place"))
+    bits = bits.groupBy(F.floor(F.col("place") / 64).alias("_word")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("place", F.lit(64)).cast("int"))).alias("_bits")
+    )
+    marked = rows.join(F.broadcast(bits), F.floor(place / 64) == F.col("_word"), "left")
+    return marked.select(*rows.columns, F.coalesce(F.getbit("_bits", F.pmod(place, F.lit(64)).cast("int")) == 1, F.lit(False)).alias("_listed"))
+
+
+def without(rows: DataFrame, column: str, listed: DataFrame) -> DataFrame:
+    """``rows`` whose value of ``column`` isn't in ``listed``; null counts as a value. Few other rows are shuffled."""
+    marked = mark_listed(rows, column, listed)
+    unsure = marked.where("_listed").join(listed.toDF("_value"), F.col(column).eqNullSafe(F.col("_value")), "left_anti")
+    return marked.where("not _listed").union(unsure).drop("_listed")
+
 
 def in_block_pairs(members: DataFrame, group: str, member: str, blocks: Column) -> DataFrame:
     """Deal the members of each group into ``blocks`` blocks and send every pair of blocks to one place.

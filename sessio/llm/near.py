@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.storage import checkpoint_table
-from .groups import Union, connected, in_block_pairs, runs
+from .groups import Union, connected, in_block_pairs, mark_listed, runs
 from .words import find_words, mix, slices, windows
 
 SHINGLE = 5
@@ -161,6 +161,7 @@ def find_near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
     held = groups.join(texts.drop("signature"), "node")
     sizes = held.groupBy("component").agg(F.sum("n_shingles").alias("total"))
     asked = held.join(sizes, "component").select(F.col("least_id").alias("doc_id"), "node", "component", "digest", "total")
+    asked = checkpoint_table(asked, "texts-to-compare")
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -171,7 +172,8 @@ def find_near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
                 columns = [part.column("component"), part.column("node"), part.column("total"), pa.array([s.tobytes() for s in sets], pa.binary())]
                 yield pa.record_batch(columns, ["component", "node", "total", "shingles"]).filter(own)
 
-    found = docs.select("doc_id", "text").join(asked.withColumnRenamed("doc_id", "_id"), F.col("doc_id").eqNullSafe(F.col("_id"))).drop("_id", "doc_id")
+    candidates = mark_listed(docs.select("doc_id", "text"), "doc_id", asked.select("doc_id")).where("_listed").drop("_listed")
+    found = candidates.join(asked.withColumnRenamed("doc_id", "_id"), F.col("doc_id").eqNullSafe(F.col("_id"))).drop("_id", "doc_id")
     sets = found.mapInArrow(full_sets, "component long, node long, total long, shingles binary")
     placed = in_block_pairs(sets, "component", "node", F.ceil(F.col("total") / SHINGLES_PER_BLOCK))
     links = placed.select("place", "component", "side", "node", "shingles").mapInArrow(_confirm(percent), "a long, b long")

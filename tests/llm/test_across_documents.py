@@ -97,6 +97,16 @@ def test_connected_follows_long_chains(spark):
     assert found == {**dict.fromkeys(range(41), 0), 100: 100, 101: 100, 103: 100}
 
 
+@pytest.mark.parametrize("bits", [1 << 26, 64, 1])
+def test_rows_without_listed_values(spark, monkeypatch, bits):
+    monkeypatch.setattr(groups, "BITS", bits)
+    rows = spark.createDataFrame([(i if i else None, str(i)) for i in [*range(200), 7, 8]], "doc_id long, text string")
+    for listed in [[], [None], [7, 11, 190, 500], [None, *range(1, 200)]]:
+        left = groups.without(rows, "doc_id", spark.createDataFrame([(i,) for i in listed], "doc_id long"))
+        assert left.columns == rows.columns
+        assert sorted(map(str, left.collect())) == sorted(str(r) for r in rows.collect() if r["doc_id"] not in listed)
+
+
 def plain_removal(rows, window):
     found, first = {i: WORD.findall(text or "") for i, text in rows}, {}
     for i in sorted(found):
