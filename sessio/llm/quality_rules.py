@@ -24,12 +24,12 @@ MARKS = np.isin(np.arange(256), list(b"!?"))
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_upper", "n_letters", "n_marks", "n_lines", "n_bare_words")
 
-#: Rules as (name, measure, bad from, good up to); between the two the rule abstains.
+#: Rules as (name, measure, bad from, good up to); between the two, and without a measure, the rule abstains.
 RULES = (
     ("symbols", "n_symbols / n_words", 0.3, 0.03),
     ("repeated_words", "n_repeat_words / n_words", 0.5, 0.2),
     ("repeated_lines", "n_dup_lines / n_lines", 0.4, 0.1),
-    ("capitals", "n_upper / n_letters", 0.5, 0.15),
+    ("capitals", "n_upper / nullif(n_letters, 0)", 0.5, 0.15),
     ("exclamations", "n_marks / n_words", 0.5, 0.1),
     ("other_characters", "1 - n_letters / word_chars", 0.25, 0.12),
     ("words_without_letters", "n_bare_words / n_words", 0.2, 0.1),
