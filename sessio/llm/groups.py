@@ -105,9 +105,11 @@ def connected(links: DataFrame) -> DataFrame:
 
     Each round points neighbours at the least node near them, so the number of rounds grows with the
     logarithm of the longest chain. A round is a written table, and so are the least neighbours, which lets
-    Spark split the links of a node with very many. No links give no rows.
+    Spark split the links of a node with very many. ``links`` is computed once, since a second time it may join
+    the same nodes by other links, and a mix of both can leave a group in pieces. No links give no rows.
     """
     pairs = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()
+    pairs = checkpoint_table(pairs, "links")
     before = None
     while True:
         both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))

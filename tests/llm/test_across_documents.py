@@ -7,6 +7,7 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -97,6 +98,17 @@ def test_connected_follows_long_chains(spark):
     assert found == {**dict.fromkeys(range(41), 0), 100: 100, 101: 100, 103: 100}
 
 
+def test_connected_when_links_differ_each_time_they_are_computed(spark):
+    def stars(batches):
+        for batch in batches:
+            for first in batch.column("id").to_pylist():
+                nodes = np.arange(20) + 20 * first
+                yield pa.record_batch([pa.array(nodes), pa.array(np.full(20, np.random.default_rng().choice(nodes)))], ["a", "b"])
+
+    found = groups.connected(spark.range(50).mapInArrow(stars, "a long, b long")).collect()
+    assert {r["node"]: r["component"] for r in found} == {i: i // 20 * 20 for i in range(1000)}
+
+
 @pytest.mark.parametrize("bits", [1 << 26, 64, 1])
 def test_rows_without_listed_values(spark, monkeypatch, bits):
     monkeypatch.setattr(groups, "BITS", bits)
