@@ -248,8 +248,10 @@ def detect_silent_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def partitions_to_refresh(spark: SparkSession, data_dir: str, earlier: dt.date = dt.date(2025, 12, 1), later: dt.date = dt.date(2026, 1, 10)) -> DataFrame:
     """Months and courts whose stored results differ between two run dates, with the hearings that do."""
     paths, schema = [], None
+    last = HearingRun(Sources(spark, data_dir), RunParams(as_of=max(earlier, later)))
+    last.signals, last.signals_v1 = checkpoint_table(last.signals, "signals-v2"), checkpoint_table(last.signals_v1, "signals-v1")
     for as_of in (earlier, later):
-        run = HearingRun(Sources(spark, data_dir), RunParams(as_of=as_of))
+        run = last.as_of(as_of)
         both = run.published_v2.withColumn("versao_regra", F.lit(VERSION)).unionByName(run.published_v1.withColumn("versao_regra", F.lit("1.0")), allowMissingColumns=True)
         rows = both.withColumn("mes", F.date_format("dt_audiencia", "yyyy-MM"))
         paths.append(fresh_path(spark, "retrato"))

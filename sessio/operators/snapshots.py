@@ -1,7 +1,8 @@
 """Stored snapshots of a result, compared by digests so that only what differs is read.
 
 A snapshot is partitioned by version and month. Beside its rows lies one digest for each version, month and court.
-Two snapshots are compared by these first; months without a difference are never opened.
+Two snapshots are compared by these first; months without a difference are never opened. In the others, rows are
+matched by key and compared by the same digests.
 """
 
 from __future__ import annotations
@@ -47,7 +48,8 @@ def compare_snapshots(spark: SparkSession, old: str, new: str, key: str, schema:
 
     def rows(path: str, name: str) -> DataFrame:
         part = spark.read.schema(schema).parquet(f"{path}/rows").where(touched).join(groups, list(GROUP), "left_semi")
-        return part.select("versao_regra", key, F.struct(*GROUP).alias(f"{name}_group"), F.struct(*[c for c in part.columns if c not in ignore]).alias(name))
+        digest = F.struct(*_digest([c for c in sorted(part.columns) if c not in ignore]))
+        return part.select("versao_regra", key, F.struct(*GROUP).alias(f"{name}_group"), digest.alias(name))
 
     both = rows(old, "old").join(rows(new, "new"), ["versao_regra", key], "full_outer")
     added, removed = F.col("old").isNull(), F.col("new").isNull()

@@ -175,6 +175,9 @@ DOCKET_KINDS = {
 #: Hearing types whose booking is evidence.
 BOOKING_KINDS = {"closing_bk": codes.ENCERRAMENTO, "judg_bk": codes.JUDGMENT_BOOKING_TYPES}
 
+#: Days before the run date by which a hearing must have ended.
+V1_MARGIN, V2_MARGIN = 6, 4
+
 ENRICHED_COLUMNS = (
     ID, "id_processo", "nr_processo", "id_orgao_julgador", "id_municipio", "ds_tipo_audiencia",
     "ds_classe_judicial", "fase", "magistrado", "cd_processo_status",
@@ -271,12 +274,12 @@ class HearingRun:
         With ``anchor_ids`` (e.g. one streaming micro-batch) only those hearings
         are anchors; the whole history of their cases still serves as evidence.
         """
-        return self._held(F.col("id_tipo_audiencia").isin(*codes.V2_EVALUATED_TYPES), 4, self.anchor_ids)
+        return self._held(F.col("id_tipo_audiencia").isin(*codes.V2_EVALUATED_TYPES), V2_MARGIN, self.anchor_ids)
 
     @cached_property
     def eligible_v1(self) -> DataFrame:
         """Held hearings of any known type but 4, enriched, ended by ``as_of - 6``."""
-        return self._held(F.col("id_tipo_audiencia") != codes.V1_EXCLUDED_TYPE, 6)
+        return self._held(F.col("id_tipo_audiencia") != codes.V1_EXCLUDED_TYPE, V1_MARGIN)
 
     @cached_property
     def population(self) -> DataFrame:
@@ -294,6 +297,23 @@ class HearingRun:
         other.population, other.anchors = self.population, self.anchors
         return other
 
+    def as_of(self, day: dt.date) -> HearingRun:
+        """The same run at an earlier date, over the signals of this one, which should be written tables.
+
+        An earlier population is the part of the later one that had ended by then. Of the signals only open
+        exams depend on the run date, and they are read anew.
+        """
+        if day == self.p.as_of:
+            return self
+        if day > self.p.as_of:
+            raise ValueError("a run has no hearings that ended after its date")
+        other = HearingRun(self.src, self.p.with_(as_of=day), self.anchor_ids)
+        other.population = self.population.where(_ended_by(day, V2_MARGIN))
+        other.anchors = self.signals.where(_ended_by(day, V2_MARGIN)).drop("exam", "measure")
+        other.signals = other._with_signals("exam").withColumn("measure", F.col("doc") | F.col("exam"))
+        other.signals_v1 = self.signals_v1.where(_ended_by(day, V1_MARGIN))
+        return other
+
     # ---- deadline ----------------------------------------------------------
     @cached_property
     def deadlines(self) -> DataFrame:
@@ -513,8 +533,8 @@ class HearingRun:
 
     # ---- v1 -----------------------------------------------------------------
     @cached_property
-    def published_v1(self) -> DataFrame:
-        """v1: Efetiva when a closing signal lands in [d 00:00, d+5 00:00]."""
+    def signals_v1(self) -> DataFrame:
+        """The v1 population, each hearing with whether a closing signal lands in [d 00:00, d+5 00:00]."""
         e = checkpoint_table(self.eligible_v1.select(*POPULATION_COLUMNS), "population-v1").select(
             "*",
             as_ntz(F.to_date("dt_inicio")).alias("v_lo"),
@@ -531,7 +551,12 @@ class HearingRun:
         )
         V = TimeWindow("v_lo", "v_hi")
         flags = window_flags(e, ID, CASE, ev.unionByName(bk), {"closing_v1": (["ev", "bk"], V)})
-        d = e.join(flags, ID)
+        return e.join(flags, ID)
+
+    @cached_property
+    def published_v1(self) -> DataFrame:
+        """v1: Efetiva when a closing signal lands within five days."""
+        d = self.signals_v1
         label, modality = split_modality_cols("ds_tipo_audiencia")
         return d.select(
             ID, "nr_processo", "id_processo", "id_orgao_julgador",

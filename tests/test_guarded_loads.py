@@ -18,6 +18,7 @@ from sessio.plans.guarded_load import guarded_load, rate_loads
 from sessio.plans.hearings import ID, HearingRun, RunParams
 from sessio.plans.load import LoadTarget
 from sessio.sources.schemas import TABLES
+from sessio.sources.storage import checkpoint_table
 from sessio.sources.tables import Sources
 
 UTC = dt.timezone.utc
@@ -161,3 +162,15 @@ def test_only_differing_months_are_read(spark, results, tmp_path):
     plan = changes._jdf.queryExecution().toString()
     assert "2025-03" in plan and "2025-01" not in plan and "PartitionFilters" in plan
     assert compare_snapshots(spark, paths[0], paths[0], ID, old.schema).count() == 0
+
+
+def test_earlier_run_over_the_signals_of_a_later_one(spark, data_root):
+    src, days = Sources(spark, str(data_root / "sf0.001")), (dt.date(2025, 12, 1), dt.date(2026, 1, 10))
+    fresh, last = (HearingRun(src, RunParams(as_of=day)) for day in days)
+    last.signals, last.signals_v1 = checkpoint_table(last.signals, "signals"), checkpoint_table(last.signals_v1, "signals")
+    earlier = last.as_of(days[0])
+    for rows, expected in ((earlier.published_v2, fresh.published_v2), (earlier.published_v1, fresh.published_v1)):
+        assert sorted(map(str, rows.collect())) == sorted(map(str, expected.collect())) != []
+        assert "docket_events" not in "".join(rows.inputFiles())
+    with pytest.raises(ValueError, match="after its date"):
+        earlier.as_of(days[1])
