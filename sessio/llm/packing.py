@@ -37,19 +37,23 @@ OTHER_SPACE = re.compile(r"[\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\
 END_OF_DOCUMENT = 0
 #: A text with more white space than this in a row is left to the full tokenizer; the quick one runs out of stack.
 LONGEST_GAP = 10_000
+#: Bytes of text encoded at a time. The arrays for it take some forty times as much memory.
+PART = 1 << 20
 #: Pieces of one length that are ranked in one task.
 ROWS_PER_RANGE = 5_000
 PIECE = "piece int, start long, length long, ids_crc32 long"
 
 
 @lru_cache(1)
-def encoder(path: str) -> Callable[[str], list[int]]:
-    """Encoder for a file of byte-level BPE ranks; strings of added tokens are ordinary text."""
+def encoder(path: str) -> tuple[Callable[[str], np.ndarray], np.ndarray]:
+    """Encoder for a file of byte-level BPE ranks, and the bytes of each token; strings of added tokens are ordinary text."""
     import tiktoken
 
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    sizes = np.zeros(max(ranks.values()) + 1, np.int64)
+    sizes[list(ranks.values())] = list(map(len, ranks))
+    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_to_numpy, sizes
 
 
 def definition(path: str) -> str:
@@ -75,9 +79,9 @@ def encode_texts(texts: pa.Array, ranks: str) -> Iterator[np.ndarray]:
     """Token ids of each text.
 
     A word with the white space before it has the same tokens wherever it stands, so each distinct one
-    is encoded once. A text that contains an added token or very long white space is left to the full tokenizer.
+    is encoded once, those after a single space all in one go. A text that contains an added token or very long white space is left to the full tokenizer.
     """
-    encode = encoder(ranks)
+    encode, token_bytes = encoder(ranks)
     words = find_words(texts)
     data, bounds, row = words.data, words.bounds, words.row
     first = np.concatenate([[0], np.cumsum(words.count)])
@@ -90,17 +94,22 @@ def encode_texts(texts: pa.Array, ranks: str) -> Iterator[np.ndarray]:
     _, one, which = np.unique(words.hash[plain] ^ (kind[plain] << np.uint64(62)), return_index=True, return_inverse=True)
     whole = data.tobytes()
     added = [token for token in added_tokens(ranks) if token in whole]
-    known = [encode(whole[begin[i] : words.end[i]].decode()) for i in plain[one]]
     tail = bounds[1:] - np.where(words.count > 0, np.append(words.end, 0)[first[1:] - 1], bounds[:-1])
     wide = tail > LONGEST_GAP
     wide[row[gap > LONGEST_GAP]] = True
     others = np.flatnonzero((kind == 3) & ~wide[row])
-    known += [encode(whole[begin[i] : words.end[i]].decode()) for i in others]
+    # A space always begins a new token, so the ids of joined words are told apart by their bytes.
+    spaced = kind[plain[one]] == 2
+    joined, alone = plain[one[spaced]], np.concatenate([plain[one[~spaced]], others])
+    known = encode(b"".join([whole[a:b] for a, b in zip(begin[joined].tolist(), words.end[joined].tolist(), strict=True)]).decode())
+    ends = np.searchsorted(np.cumsum(token_bytes[known]), np.cumsum(words.end[joined] - begin[joined])) + 1
+    others_known = [encode(whole[begin[i] : words.end[i]].decode()) for i in alone]
+    size = np.concatenate([np.diff(ends, prepend=0), np.fromiter(map(len, others_known), np.int64, len(alone))])
+    flat, at = np.concatenate([known, *others_known]), np.cumsum(size) - size
+    number = np.empty(len(one), np.int64)
+    number[spaced], number[~spaced] = np.arange(len(joined)), len(joined) + np.arange(len(one) - len(joined))
     entry = np.zeros(len(row), np.int64)
-    entry[plain], entry[others] = which, len(one) + np.arange(len(others))
-    size = np.fromiter(map(len, known), np.int64, len(known))
-    flat = np.fromiter((i for ids in known for i in ids), np.uint32, int(size.sum()))
-    at = np.cumsum(size) - size
+    entry[plain], entry[others] = number[which], len(one) + np.arange(len(others))
     for k in range(len(texts)):
         text = whole[bounds[k] : bounds[k + 1]]
         mine = entry[first[k] : first[k + 1]]
@@ -108,12 +117,12 @@ def encode_texts(texts: pa.Array, ranks: str) -> Iterator[np.ndarray]:
             yield np.array(full_tokenizer(ranks).encode(text.decode(), add_special_tokens=False).ids, np.uint32)
             continue
         if not text.isascii() and OTHER_SPACE.search(text.decode()):
-            yield np.array(encode(text.decode()), np.uint32)
+            yield encode(text.decode())
             continue
         n = size[mine]
         ids = flat[np.repeat(at[mine] - (np.cumsum(n) - n), n) + np.arange(int(n.sum()))]
         rest = whole[words.end[first[k + 1] - 1] if len(mine) else bounds[k] : bounds[k + 1]]
-        yield np.concatenate([ids, np.array(encode(rest.decode()), np.uint32)]) if rest else ids
+        yield np.concatenate([ids, encode(rest.decode())]) if rest else ids
 
 
 def cut_documents(docs: DataFrame, ranks: str, capacity: int = 2048, keep_ids: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -127,7 +136,7 @@ def cut_documents(docs: DataFrame, ranks: str, capacity: int = 2048, keep_ids: b
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, most=PART):
                 rows, source = [], []
                 for place, (doc_id, ids) in enumerate(zip(part.column("doc_id").to_pylist(), encode_texts(part.column("text"), ranks), strict=True)):
                     ids = np.append(ids, END_OF_DOCUMENT).astype("<u4")
